@@ -52,3 +52,9 @@ def in_window(ts: Column | str, start, end) -> Column:
     if end is not None:
         cond = cond & (ts < ts_lit(end))
     return cond
+
+
+def trim_unicode(c: Column | str) -> Column:
+    """Strip leading and trailing white space of any script, as Python's ``str.strip``."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(c, r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", "")

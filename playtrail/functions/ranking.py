@@ -64,3 +64,27 @@ def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
     """
     key = "__one"
     return df.withColumn(key, F.lit(1)).join(F.broadcast(scalar.withColumn(key, F.lit(1))), key).drop(key)
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n in ``order`` without funnelling them through one task.
+
+    Rows are range-partitioned on the order, numbered within each partition,
+    and shifted by the sizes of the partitions before them (a table with one
+    row per partition, broadcast).  ``order`` must be total.
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    with_pid = ranged.withColumn("__pid", F.spark_partition_id())
+    local = with_pid.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    sizes = with_pid.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.withColumn(
+        "__off",
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    ).select("__pid", "__off")
+    return (
+        local.join(F.broadcast(offsets), "__pid")
+        .withColumn(name, F.col("__off") + F.col("__local"))
+        .drop("__pid", "__local", "__off")
+    )
