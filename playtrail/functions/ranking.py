@@ -88,3 +88,36 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str, partiti
         .withColumn(name, F.col("__off") + F.col("__local"))
         .drop("__pid", "__local", "__off")
     )
+
+
+def group_row_number(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str, partitions: int | None = None
+) -> DataFrame:
+    """Number the rows of each ``by`` group 1..n in ``order``, splitting big groups.
+
+    A plain ``Window.partitionBy(by)`` sorts a whole group in one task; one
+    account may hold a third of all rows, so instead rows are range-partitioned
+    on ``by`` plus ``order`` (a hot group spans many partitions), numbered
+    locally, and shifted by the counts of the same group in earlier partitions.
+    The shift table has one row per (partition, group) pair.
+    """
+    keys = [F.col(c) for c in by]
+    full = [*keys, *order]
+    ranged = df.repartitionByRange(partitions, *full) if partitions else df.repartitionByRange(*full)
+    with_pid = ranged.withColumn("__pid", F.spark_partition_id())
+    local = with_pid.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__pid", *by).orderBy(*order))
+    )
+    sizes = with_pid.groupBy("__pid", *by).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.withColumn(
+        "__off",
+        F.coalesce(
+            F.sum("__n").over(Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("__pid", *by, "__off")
+    return (
+        local.join(offsets, ["__pid", *by])
+        .withColumn(name, F.col("__off") + F.col("__local"))
+        .drop("__pid", "__local", "__off")
+    )

@@ -144,7 +144,7 @@ def fold_totals(previous: DataFrame, new_listens: DataFrame) -> DataFrame:
 def apply_deletes(listens: DataFrame, deletes: DataFrame) -> DataFrame:
     """Listens with no deletion request for their key; every copy of a deleted row goes."""
     requested = deletes.select(*LISTEN_KEY).distinct()
-    return listens.join(requested, LISTEN_KEY, "left_anti")
+    return listens.join(requested, LISTEN_KEY, "left_anti").select(*listens.columns)
 
 
 def repair_totals(totals: DataFrame, survivors: DataFrame, deletes: DataFrame, users: DataFrame) -> DataFrame:
@@ -284,3 +284,16 @@ def listen_pages(listens: DataFrame, requests: DataFrame, limit: int = 25) -> Da
         "recording_msid",
         "recording_name",
     )
+
+
+def backfill_mbids(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Fill a missing ``recording_mbid`` from the automatic mapping of the row's text id."""
+    known = mapping.where(F.col("recording_mbid").isNotNull()).select(
+        "recording_msid", F.col("recording_mbid").alias("mapped_mbid")
+    )
+    return rows.join(known, "recording_msid", "left").select(
+        *[
+            F.coalesce("recording_mbid", "mapped_mbid").alias("recording_mbid") if c == "recording_mbid" else F.col(c)
+            for c in rows.columns
+        ]
+    )
