@@ -66,58 +66,32 @@ def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
     return df.withColumn(key, F.lit(1)).join(F.broadcast(scalar.withColumn(key, F.lit(1))), key).drop(key)
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
-    """Number all rows 1..n in ``order`` without funnelling them through one task.
-
-    Rows are range-partitioned on the order, numbered within each partition,
-    and shifted by the sizes of the partitions before them (a table with one
-    row per partition, broadcast).  ``order`` must be total.
-    """
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    with_pid = ranged.withColumn("__pid", F.spark_partition_id())
-    local = with_pid.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
-    sizes = with_pid.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.withColumn(
-        "__off",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("__pid", "__off")
-    return (
-        local.join(F.broadcast(offsets), "__pid")
-        .withColumn(name, F.col("__off") + F.col("__local"))
-        .drop("__pid", "__local", "__off")
-    )
-
-
 def group_row_number(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str, partitions: int | None = None
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    chunk: Column,
+    chunk_ascending: bool = True,
 ) -> DataFrame:
     """Number the rows of each ``by`` group 1..n in ``order``, splitting big groups.
 
-    A plain ``Window.partitionBy(by)`` sorts a whole group in one task; one
-    account may hold a third of all rows, so instead rows are range-partitioned
-    on ``by`` plus ``order`` (a hot group spans many partitions), numbered
-    locally, and shifted by the counts of the same group in earlier partitions.
-    The shift table has one row per (partition, group) pair.
+    A plain ``Window.partitionBy(by)`` sorts a whole group in one task, and one
+    account may hold a third of all rows.  Instead each group is cut into
+    chunks by ``chunk``, a coarsening of the leading order key (for example
+    the month of a timestamp ordered on): rows are numbered within their
+    (group, chunk) and shifted by the sizes of the group's earlier chunks.
+    The shift table has one row per (group, chunk).  With no ``by`` this
+    numbers the whole frame without a single-task window over all rows.
     """
-    keys = [F.col(c) for c in by]
-    full = [*keys, *order]
-    ranged = df.repartitionByRange(partitions, *full) if partitions else df.repartitionByRange(*full)
-    with_pid = ranged.withColumn("__pid", F.spark_partition_id())
-    local = with_pid.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__pid", *by).orderBy(*order))
-    )
-    sizes = with_pid.groupBy("__pid", *by).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.withColumn(
-        "__off",
-        F.coalesce(
-            F.sum("__n").over(Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("__pid", *by, "__off")
+    d = df.withColumn("__chunk", chunk)
+    chunk_order = F.col("__chunk").asc_nulls_first() if chunk_ascending else F.col("__chunk").desc_nulls_last()
+    sizes = d.groupBy(*by, "__chunk").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*by).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    local = d.withColumn("__local", F.row_number().over(Window.partitionBy(*by, "__chunk").orderBy(*order)))
     return (
-        local.join(offsets, ["__pid", *by])
+        local.join(offsets, [*by, "__chunk"] if by else ["__chunk"], "inner" if by else "inner")
         .withColumn(name, F.col("__off") + F.col("__local"))
-        .drop("__pid", "__local", "__off")
+        .drop("__chunk", "__local", "__off")
     )

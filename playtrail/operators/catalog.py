@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.ranking import global_row_number, top_k
+from playtrail.functions.ranking import group_row_number, top_k
 from playtrail.functions.text import text_key
 
 VARIOUS_ARTISTS = "Various Artists"
@@ -104,7 +104,12 @@ def rank_releases(releases: DataFrame, artists: DataFrame) -> DataFrame:
         F.col("release_group_name").asc_nulls_last(),
         F.col("release_mbid").asc(),
     ]
-    return global_row_number(keyed, order, "rank").select("release_mbid", F.col("rank").cast("bigint").alias("rank"))
+    # Chunks follow the leading sort keys, so each numbering window holds one
+    # (credit kind, type, format, year) slice of the catalog.
+    chunk = F.struct("is_va", "type_rank", "format_rank", F.col("date_year").isNull().alias("y0"), "date_year")
+    return group_row_number(keyed, [], order, "rank", chunk).select(
+        "release_mbid", F.col("rank").cast("bigint").alias("rank")
+    )
 
 
 def release_tracks(releases: DataFrame) -> DataFrame:

@@ -46,6 +46,18 @@ def write_incremental_dump(spark: SparkSession, dump: DataFrame, dest: str, star
     sinks.mark_complete(spark, dest, f"{start}..{end}", ["incremental"])
 
 
+# Remaining columns that order listens agreeing on time, text id and ingest time.
+ARCHIVE_TIE_BREAK = [
+    "artist_name",
+    "release_name",
+    "release_mbid",
+    "recording_name",
+    "recording_mbid",
+    "artist_credit_id",
+    "artist_credit_mbids",
+]
+
+
 def user_listen_archive(listens: DataFrame, users: DataFrame) -> DataFrame:
     """Every user's own listens, numbered from 1 newest first.
 
@@ -53,8 +65,11 @@ def user_listen_archive(listens: DataFrame, users: DataFrame) -> DataFrame:
     account is spread over many tasks.
     """
     rows = _with_user_names(listens, users)
-    order = [F.col("listened_at").desc(), F.col("recording_msid").asc(), F.col("created").asc()]
-    return group_row_number(rows, ["user_id"], order, "pos").select(
+    order = [F.col("listened_at").desc(), F.col("recording_msid").asc(), F.col("created").asc()] + [
+        F.col(c).asc_nulls_first() for c in ARCHIVE_TIE_BREAK
+    ]
+    month = F.date_trunc("month", "listened_at")
+    return group_row_number(rows, ["user_id"], order, "pos", month, chunk_ascending=False).select(
         *LISTEN_COLUMNS, "user_name", F.col("pos").cast("int").alias("pos")
     )
 
