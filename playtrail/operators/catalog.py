@@ -438,3 +438,44 @@ def release_group_documents(releases: DataFrame, recordings: DataFrame, ranks: D
             F.coalesce("tracks", F.array().cast("array<struct<medium:int,position:int,recording_mbid:string,recording_name:string,length:int>>")).alias("tracks"),
         )
     )
+
+
+def resolve_ids(pairs: DataFrame, redirects: DataFrame, recordings: DataFrame, msid_texts: DataFrame) -> DataFrame:
+    """Resolve ``(recording_msid, recording_mbid)`` pairs to canonical metadata.
+
+    The catalog id follows its merge redirect if there is one, else stays if
+    it is in the catalog; with a resolved id the names come from the catalog
+    and the release from the recording's canonical release.  Otherwise the
+    submitted text of the text id is used, with no release.  Unknown ids are
+    kept as rows with nulls.
+    """
+    rec_redirect = redirects.where(F.col("kind") == "recording").select(
+        F.col("from_mbid").alias("recording_mbid"), F.col("to_mbid").alias("redirected")
+    )
+    known = recordings.select(F.col("recording_mbid").alias("resolved_mbid"), "recording_name", "artist_credit_name")
+    rel = redirects.where(F.col("kind") == "recording_release").select(
+        F.col("from_mbid").alias("resolved_mbid"), F.col("to_mbid").alias("release_mbid")
+    )
+    step = pairs.join(rec_redirect, "recording_mbid", "left").join(
+        recordings.select(F.col("recording_mbid").alias("in_catalog"), F.lit(True).alias("present")),
+        F.col("recording_mbid") == F.col("in_catalog"),
+        "left",
+    )
+    resolved = step.select(
+        "recording_msid",
+        "recording_mbid",
+        F.coalesce(F.col("redirected"), F.when(F.col("present"), F.col("recording_mbid"))).alias("resolved_mbid"),
+    )
+    texts = msid_texts.select(
+        "recording_msid", F.col("recording").alias("t_recording"), F.col("artist_credit").alias("t_artist")
+    )
+    out = resolved.join(known, "resolved_mbid", "left").join(rel, "resolved_mbid", "left").join(texts, "recording_msid", "left")
+    has = F.col("resolved_mbid").isNotNull()
+    return out.select(
+        "recording_msid",
+        "recording_mbid",
+        "resolved_mbid",
+        F.when(has, F.col("recording_name")).otherwise(F.col("t_recording")).alias("recording_name"),
+        F.when(has, F.col("artist_credit_name")).otherwise(F.col("t_artist")).alias("artist_name"),
+        F.when(has, F.col("release_mbid")).alias("release_mbid"),
+    )

@@ -68,3 +68,12 @@ def artist_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return catalog.release_group_documents(t.releases, t.recordings, catalog.rank_releases(t.releases, t.artists))
+
+
+def resolve_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical metadata for every distinct id pair named in feedback."""
+    t = Tables(spark, data_dir)
+    ranks = catalog.rank_releases(t.releases, t.artists)
+    redirects = catalog.canonical_redirects(t.recordings, t.releases, ranks)
+    pairs = t.feedback_log.select("recording_msid", "recording_mbid").distinct()
+    return catalog.resolve_ids(pairs, redirects, t.recordings, t.msid_texts)
