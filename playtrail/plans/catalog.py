@@ -77,3 +77,29 @@ def resolve_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     redirects = catalog.canonical_redirects(t.recordings, t.releases, ranks)
     pairs = t.feedback_log.select("recording_msid", "recording_mbid").distinct()
     return catalog.resolve_ids(pairs, redirects, t.recordings, t.msid_texts)
+
+
+def _matching_inputs(t: Tables):
+    from playtrail.operators import matching
+
+    ranks = catalog.rank_releases(t.releases, t.artists)
+    canonical = catalog.canonical_recordings(t.recordings, t.releases, ranks)
+    docs = matching.catalog_documents(t.recordings, t.releases, ranks)
+    return canonical, docs
+
+
+def match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuzzy match of every text id, with the stage and distances that decided it."""
+    from playtrail.operators import matching
+
+    t = Tables(spark, data_dir)
+    _, docs = _matching_inputs(t)
+    return matching.match_fuzzy(t.msid_texts, docs, explain=True)
+
+
+def update_mapping(spark: SparkSession, data_dir: str, now: str = "2025-07-01 00:00:00") -> DataFrame:
+    from playtrail.operators import matching
+
+    t = Tables(spark, data_dir)
+    canonical, docs = _matching_inputs(t)
+    return matching.update_mapping(t.auto_mapping, t.msid_texts, canonical, docs, now)
