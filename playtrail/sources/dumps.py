@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,38 +101,49 @@ def current_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return as_instants(spark.read.parquet(f"{base.rstrip('/')}/snapshots/{full['dump_id']}"))
 
 
-def append_incremental_dumps(spark: SparkSession, base: str, dumps: Iterable[tuple[str, DataFrame]]) -> list[str]:
-    """Append each incremental dump not yet in the ledger, in the given order.
+def append_incremental_dumps(spark: SparkSession, base: str, increments: DataFrame, id_col: str = "dump_id") -> list[str]:
+    """Append each incremental dump of ``increments`` (rows tagged with their
+    dump id in ``id_col``) that is not yet in the ledger, exactly once.
 
-    A dump's rows are appended to the current snapshot and only then is its
-    ledger row written.  A stop between the two leaves the rows without a
-    ledger entry; the folder of each increment is written with ``overwrite``
-    under its own ``dump_id`` partition, so re-running it replaces rather than
-    duplicates them.  Returns the ids applied in this run.
+    All new dumps are written in one job, one partition folder per dump, with
+    dynamic partition overwrite; their ledger rows are appended only after
+    the data write succeeds.  A stop in between leaves rows without ledger
+    entries, which readers ignore, and a rerun rewrites those same folders, so
+    nothing is applied twice.  Returns the ids applied, in order.
     """
     ledger = read_ledger(spark, base)
     full = ledger.where(F.col("dump_type") == "full").orderBy(F.col("imported_at").desc()).first()
     if full is None:
         raise ValueError(f"no full dump recorded under {base}")
-    done = {r["dump_id"] for r in ledger.where(F.col("dump_type") == "incremental").select("dump_id").collect()}
-    applied = []
+    done = ledger.where(F.col("dump_type") == "incremental").select(F.col("dump_id").alias(id_col))
+    fresh = increments.join(F.broadcast(done.distinct()), id_col, "left_anti")
+    ids = [r[id_col] for r in fresh.select(id_col).distinct().orderBy(id_col).collect()]
+    if not ids:
+        return []
+    typed = fresh.select(
+        F.col(id_col).cast("string").alias("increment"),
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTEN_SCHEMA.fields],
+    )
     snapshot = f"{base.rstrip('/')}/snapshots/{full['dump_id']}"
-    for dump_id, rows in dumps:
-        if dump_id in done:
-            continue
-        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTEN_SCHEMA.fields])
-        (
-            with_partitions(typed)
-            .withColumn("increment", F.lit(dump_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("increment", "year", "month")
-            .parquet(f"{snapshot}/_increments")
-        )
-        _record(spark, base, dump_id, "incremental")
-        done.add(dump_id)
-        applied.append(dump_id)
-    return applied
+    with_partitions_keep(typed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("increment", "year", "month").parquet(
+        f"{snapshot}/_increments"
+    )
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    rows = spark.createDataFrame([(str(i), "incremental", now) for i in ids], "dump_id string, dump_type string, imported_at string")
+    rows.withColumn("imported_at", F.col("imported_at").cast("timestamp")).coalesce(1).write.mode("append").parquet(
+        f"{base.rstrip('/')}/ledger"
+    )
+    return [str(i) for i in ids]
+
+
+def with_partitions_keep(df: DataFrame) -> DataFrame:
+    """``with_partitions`` that keeps an ``increment`` tag column."""
+    return df.select(
+        "increment",
+        *LISTEN_COLUMNS,
+        F.year("listened_at").cast("int").alias("year"),
+        F.month("listened_at").cast("int").alias("month"),
+    )
 
 
 def snapshot_with_increments(spark: SparkSession, base: str) -> DataFrame:
@@ -234,22 +246,51 @@ def export_listens_json_lines(listens: DataFrame) -> DataFrame:
     )
 
 
-HISTORY_SCHEMA = "listened_at long, artist_credit_mbids string, release_mbid string, recording_mbid string"
+def _decompress_udf():
+    """Whole-file decompression (zstd, gzip or plain) inside the task that holds the file."""
+    from pyspark.sql.functions import pandas_udf
+    from pyspark.sql.types import StringType
+
+    def decode(paths: pd.Series, contents: pd.Series) -> pd.Series:
+        import gzip
+
+        import zstandard
+
+        def one(path, data):
+            if path.endswith(".zst"):
+                data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
+            elif path.endswith(".gz"):
+                data = gzip.decompress(data)
+            return data.decode("utf-8")
+
+        return pd.Series([one(p, d) for p, d in zip(paths, contents)])
+
+    return pandas_udf(decode, StringType())
 
 
 def import_history_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per-user, zstd-compressed, headerless TSV history files to listen rows.
+    """Per-user, compressed, headerless TSV history files to listen rows.
 
-    The user id is the file name without extensions; the credit is a comma
-    list of artist ids; the time is in epoch seconds.
+    Columns are the listen time in epoch seconds, a comma list of credited
+    artist ids, the release id and the recording id.  The user id is the file
+    name without extensions (or the value of a ``user_id=`` folder holding the
+    file) and stays text, as in the historical corpus.  Each file is read and
+    decompressed by one task; lines are then split with Spark functions.
     """
-    raw = spark.read.schema(HISTORY_SCHEMA).option("sep", "\t").option("header", "false").csv(path)
-    name = F.element_at(F.split(F.col("_metadata.file_name"), "/"), -1)
-    return raw.select(
-        F.regexp_extract(name, r"^([^.]+)", 1).alias("user_id"),
-        F.timestamp_seconds("listened_at").alias("listened_at"),
-        F.when(F.col("artist_credit_mbids").isNotNull() & (F.col("artist_credit_mbids") != ""), F.split("artist_credit_mbids", ","))
-        .alias("artist_credit_mbids"),
-        F.when(F.col("release_mbid") != "", F.col("release_mbid")).alias("release_mbid"),
-        F.when(F.col("recording_mbid") != "", F.col("recording_mbid")).alias("recording_mbid"),
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = files.where(~F.element_at(F.split("path", "/"), -1).rlike(r"^[._]"))
+    text = files.select("path", _decompress_udf()(F.col("path"), F.col("content")).alias("text"))
+    lines = text.select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line") != "")
+    parts = lines.select("path", F.split("line", "\t").alias("f"))
+    folder_user = F.regexp_extract("path", r"/user_id=([^/]+)/", 1)
+    stem = F.regexp_extract(F.element_at(F.split("path", "/"), -1), r"^([^.]+)", 1)
+    credit = F.element_at("f", 2)
+    release = F.element_at("f", 3)
+    recording = F.element_at("f", 4)
+    return parts.select(
+        F.when(folder_user != "", folder_user).otherwise(stem).alias("user_id"),
+        F.timestamp_seconds(F.element_at("f", 1).cast("bigint")).alias("listened_at"),
+        F.when(credit.isNotNull() & (credit != ""), F.split(credit, ",")).alias("artist_credit_mbids"),
+        F.when(release != "", release).alias("release_mbid"),
+        F.when(recording != "", recording).alias("recording_mbid"),
     )
