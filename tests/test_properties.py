@@ -57,3 +57,16 @@ def test_activity_sums_to_listens(spark, small_dir):
     )
     assert charts_total == Tables(spark, small_dir).listens.count()
     assert got <= charts_total
+
+
+def test_blocked_user_similarity_is_independent_of_block_size(spark, small_dir):
+    from playtrail.functions.periods import latest_listen
+    from playtrail.operators.recommend import interaction_matrix
+    from playtrail.operators.similarity import similar_users
+
+    t = Tables(spark, small_dir)
+    matrix = interaction_matrix(t.listens, latest_listen(t.listens))
+    one = similar_users(matrix, block_users=100000)
+    many = similar_users(matrix, block_users=5)
+    assert Counter(spark_rows(one)) == Counter(spark_rows(many))
+    assert one.count() > 0
