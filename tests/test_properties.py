@@ -70,3 +70,38 @@ def test_blocked_user_similarity_is_independent_of_block_size(spark, small_dir):
     many = similar_users(matrix, block_users=5)
     assert Counter(spark_rows(one)) == Counter(spark_rows(many))
     assert one.count() > 0
+
+
+def test_user_name_similarity_matches_plain_jaccard(spark):
+    from playtrail.operators.similarity import similar_user_names
+
+    # Made-up user names for the test.
+    names = ["anna.smith", "anna_smith2", "ann smith", "bob", "bobby", "Bob B", "carla", "karla", "zoë", "zoe"]
+    users = spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "user_id long, user_name string")
+    taste = spark.createDataFrame([], "user_id long, other_user_id long, similarity double")
+
+    def grams(name):
+        import re
+
+        out = set()
+        for w in re.split(r"[^\w]|_", name.lower()):
+            if w:
+                p = "  " + w + " "
+                out |= {p[i : i + 3] for i in range(len(p) - 2)}
+        return out
+
+    want = []
+    for i, a in enumerate(names):
+        scored = []
+        for j, b in enumerate(names):
+            if i == j:
+                continue
+            ga, gb = grams(a), grams(b)
+            sim = len(ga & gb) / len(ga | gb)
+            if sim >= 0.3:
+                scored.append((-sim, j + 1))
+        for rank, (neg, other) in enumerate(sorted(scored)[:10], start=1):
+            want.append((i + 1, rank, other, round(-neg, 6)))
+    for block in (1, 3, 100):
+        got = similar_user_names(users, taste, block_users=block).select("user_id", "rank", "other_user_id", "similarity")
+        assert Counter(spark_rows(got)) == Counter(want)
