@@ -479,3 +479,33 @@ def resolve_ids(pairs: DataFrame, redirects: DataFrame, recordings: DataFrame, m
         F.when(has, F.col("artist_credit_name")).otherwise(F.col("t_artist")).alias("artist_name"),
         F.when(has, F.col("release_mbid")).alias("release_mbid"),
     )
+
+
+def area_countries(areas: DataFrame, rounds: int = 6) -> DataFrame:
+    """The country code of every area: its own, else its nearest ancestor's.
+
+    ``areas`` holds ``(area_id, parent_id, country_code)`` with a code only on
+    areas that are countries.  Each round of pointer jumping lets an area
+    without a code look ``2**round`` parents further up, so ``rounds``
+    self-joins of the (small) area table resolve chains up to ``2**rounds``
+    deep; deeper chains, cycles and missing parents leave the code null.
+    """
+    state = areas.select("area_id", F.col("parent_id").alias("ptr"), "country_code")
+    for _ in range(rounds):
+        up = state.select(
+            F.col("area_id").alias("ptr"), F.col("ptr").alias("up_ptr"), F.col("country_code").alias("up_code")
+        )
+        state = state.join(up, "ptr", "left").select(
+            "area_id",
+            F.when(F.col("country_code").isNull(), F.col("up_ptr")).alias("ptr"),
+            F.coalesce("country_code", "up_code").alias("country_code"),
+        )
+    return state.select("area_id", "country_code")
+
+
+def artist_countries(artists: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each artist's country, resolved from its area directly or through any
+    ancestor area; artists without an area, or whose chain reaches no
+    country, keep a null code."""
+    codes = area_countries(areas)
+    return artists.join(codes, "area_id", "left").select("artist_mbid", "artist_name", "area_id", "country_code")

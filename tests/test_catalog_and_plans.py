@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrail.functions.text import fold_key, text_key
+from playtrail.operators import catalog as catalog_ops
 from playtrail.operators.catalog import FORMAT_ORDER, VARIOUS_ARTISTS, type_pair_order
 from playtrail.plans import catalog, charts, listen_log, popularity, sessions, stats_jobs, year
 from playtrail.sources.tables import Tables
@@ -71,3 +72,36 @@ def test_window_scan_pushes_filters(spark, small_dir):
 
     plan = sources.scan_listen_window(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(listened_at), GreaterThanOrEqual(listened_at" in plan
+
+
+def test_area_walk_finds_nearest_country(spark):
+    # Made-up area tree: a chain 40 deep under country C, a nested country D, a cycle and a dangling parent.
+    chain = [(f"c{i}", f"c{i - 1}" if i else "C", None) for i in range(40)]
+    rows = chain + [
+        ("C", None, "CC"),
+        ("D", "c5", "DD"),
+        ("d0", "D", None),
+        ("loop1", "loop2", None),
+        ("loop2", "loop1", None),
+        ("orphan", "gone", None),
+    ]
+    areas = spark.createDataFrame(rows, "area_id string, parent_id string, country_code string")
+    artists = spark.createDataFrame(
+        [("a1", "A", "c3"), ("a2", "B", "d0"), ("a3", "L", "loop1"), ("a4", "O", "orphan"), ("a5", "N", None), ("a6", "Z", "C")],
+        "artist_mbid string, artist_name string, area_id string",
+    )
+    got = {r.artist_mbid: r.country_code for r in catalog_ops.artist_countries(artists, areas).collect()}
+    assert got == {"a1": "CC", "a2": "DD", "a3": None, "a4": None, "a5": None, "a6": "CC"}
+    codes = {r.area_id: r.country_code for r in catalog_ops.area_countries(areas).collect()}
+    # Brute force: follow parents one by one, nearest code wins.
+    parent = {a: p for a, p, _ in rows}
+    own = {a: c for a, _, c in rows}
+    for a in parent:
+        cur, seen, want = a, set(), None
+        while cur in parent and cur not in seen:
+            if own[cur]:
+                want = own[cur]
+                break
+            seen.add(cur)
+            cur = parent[cur]
+        assert codes[a] == want, a
