@@ -103,3 +103,21 @@ def update_mapping(spark: SparkSession, data_dir: str, now: str = "2025-07-01 00
     t = Tables(spark, data_dir)
     canonical, docs = _matching_inputs(t)
     return matching.update_mapping(t.auto_mapping, t.msid_texts, canonical, docs, now)
+
+
+def search_recordings(spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.7) -> DataFrame:
+    """Search the canonical recordings with every submitted text as a query
+    (title followed by artist credit), best ``k`` per text id."""
+    from pyspark.sql import functions as F
+
+    from playtrail.operators import search
+
+    t = Tables(spark, data_dir)
+    canonical = catalog.canonical_recordings(t.recordings, t.releases, catalog.rank_releases(t.releases, t.artists))
+    rows = canonical.select(
+        "recording_mbid", "release_mbid", "recording_name", "artist_credit_name", F.col("score").alias("release_rank")
+    )
+    queries = t.msid_texts.select(
+        F.col("recording_msid").alias("query_id"), F.concat_ws(" ", "recording", "artist_credit").alias("text")
+    )
+    return search.search(queries, rows, k, threshold)
