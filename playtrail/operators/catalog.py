@@ -509,3 +509,94 @@ def artist_countries(artists: DataFrame, areas: DataFrame) -> DataFrame:
     country, keep a null code."""
     codes = area_countries(areas)
     return artists.join(codes, "area_id", "left").select("artist_mbid", "artist_name", "area_id", "country_code")
+
+
+DOCUMENT_KINDS = ["recording", "artist", "release_group"]
+
+
+def touched_documents(changes: DataFrame, since, recordings: DataFrame, releases: DataFrame) -> dict[str, DataFrame]:
+    """Ids of the documents a set of catalog changes can alter.
+
+    ``changes`` holds ``(entity, mbid, changed_at)`` with entity ``artist``,
+    ``recording`` or ``release``; only changes after ``since`` count.  A
+    changed artist touches its credited recordings and releases.  A touched
+    release touches its whole album (covers and the canonical edition are
+    chosen among editions), so every recording on the album, the album and
+    every artist credited on it are rebuilt; a changed recording touches the
+    albums it appears on.
+    """
+    from playtrail.functions.columns import ts_lit
+
+    recent = changes.where(F.col("changed_at") > ts_lit(since))
+    t_art = recent.where(F.col("entity") == "artist").select(F.col("mbid").alias("artist_mbid")).distinct()
+    t_rec = recent.where(F.col("entity") == "recording").select(F.col("mbid").alias("recording_mbid")).distinct()
+    credits = releases.select("release_mbid", "release_group_mbid", F.explode("artists.artist_mbid").alias("artist_mbid"))
+    tracks = release_tracks(releases).select("release_mbid", "recording_mbid")
+    group_of = releases.select("release_mbid", "release_group_mbid")
+    t_rel = (
+        recent.where(F.col("entity") == "release").select(F.col("mbid").alias("release_mbid"))
+        .unionByName(credits.join(t_art, "artist_mbid", "left_semi").select("release_mbid"))
+        .unionByName(tracks.join(t_rec, "recording_mbid", "left_semi").select("release_mbid"))
+    )
+    groups = group_of.join(t_rel, "release_mbid", "left_semi").select("release_group_mbid").distinct()
+    in_groups = group_of.join(groups, "release_group_mbid", "left_semi").select("release_mbid")
+    rec_ids = (
+        t_rec.unionByName(
+            recordings.select("recording_mbid", F.explode("artist_mbids").alias("artist_mbid"))
+            .join(t_art, "artist_mbid", "left_semi")
+            .select("recording_mbid")
+        )
+        .unionByName(tracks.join(in_groups, "release_mbid", "left_semi").select("recording_mbid"))
+        .distinct()
+    )
+    artist_ids = t_art.unionByName(
+        credits.join(groups, "release_group_mbid", "left_semi").select("artist_mbid")
+    ).distinct()
+    return {"recording": rec_ids, "artist": artist_ids, "release_group": groups}
+
+
+def _releases_of_groups(releases: DataFrame, release_ids: DataFrame) -> DataFrame:
+    """Every edition of the albums of ``release_ids``."""
+    groups = releases.join(release_ids, "release_mbid", "left_semi").select("release_group_mbid").distinct()
+    return releases.join(groups, "release_group_mbid", "left_semi")
+
+
+def refresh_documents(
+    changes: DataFrame, since, recordings: DataFrame, artists: DataFrame, releases: DataFrame
+) -> DataFrame:
+    """Rebuild only the metadata documents touched by changes after ``since``.
+
+    Returns ``(kind, mbid, document)`` with the document as JSON, equal to
+    the full rebuild's document for every touched id.  Each kind is rebuilt
+    from the slice of the catalog it reads: the touched entities and every
+    edition of the albums they appear on.  Release preference compares a
+    release's own attributes, so ranking a slice orders it as the whole
+    catalog would.
+    """
+    ids = touched_documents(changes, since, recordings, releases)
+    tracks = release_tracks(releases).select("release_mbid", "recording_mbid")
+
+    recs = recordings.join(ids["recording"], "recording_mbid", "left_semi")
+    rec_rels = _releases_of_groups(releases, tracks.join(ids["recording"], "recording_mbid", "left_semi").select("release_mbid"))
+    rec_docs = recording_documents(recs, rec_rels, rank_releases(rec_rels, artists))
+
+    arts = artists.join(ids["artist"], "artist_mbid", "left_semi")
+    credited = releases.select("release_mbid", F.explode("artists.artist_mbid").alias("artist_mbid")).join(
+        ids["artist"], "artist_mbid", "left_semi"
+    )
+    art_docs = artist_documents(arts, _releases_of_groups(releases, credited.select("release_mbid")))
+
+    grp_rels = releases.join(ids["release_group"], "release_group_mbid", "left_semi")
+    grp_recs = recordings.join(
+        tracks.join(grp_rels.select("release_mbid"), "release_mbid", "left_semi"), "recording_mbid", "left_semi"
+    )
+    grp_docs = release_group_documents(grp_rels, grp_recs, rank_releases(grp_rels, artists))
+
+    def as_json(docs: DataFrame, kind: str, key: str) -> DataFrame:
+        return docs.select(F.lit(kind).alias("kind"), F.col(key).alias("mbid"), F.to_json(F.struct(*docs.columns)).alias("document"))
+
+    return (
+        as_json(rec_docs, "recording", "recording_mbid")
+        .unionByName(as_json(art_docs, "artist", "artist_mbid"))
+        .unionByName(as_json(grp_docs, "release_group", "release_group_mbid"))
+    )
