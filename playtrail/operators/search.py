@@ -13,8 +13,9 @@ each set's trigrams by catalog frequency, rarest first.  If two sets of sizes
 ``n`` and ``m`` have Jaccard >= ``t``, they share a trigram among the first
 ``n - ceil(t * n) + 1`` of one and the first ``m - ceil(t * m) + 1`` of the
 other.  Candidates are therefore pairs sharing a prefix trigram (rare ones,
-for most texts) whose sizes are compatible, and each candidate is then
-scored on its full sets.  Identical query texts are searched once.  The
+for most texts) whose sizes are compatible and whose first shared trigram
+leaves room for enough overlap; each candidate is then scored on its full
+sets.  Identical query texts are searched once.  The
 prepared catalog and the distinct query texts get compact ids and feed
 several branches, so each is written once to the cluster's checkpoint
 folder, which also keeps the ids stable.
@@ -52,13 +53,14 @@ def _with_frequency(exploded: DataFrame, freq: DataFrame, n_grams: int) -> DataF
 
 
 def prefixes(sets: DataFrame, freq: DataFrame, n_grams: int, threshold: float) -> DataFrame:
-    """``(id, n, g)`` for the prefix trigrams of each ``(id, grams)`` set."""
+    """``(id, n, pos, g)`` for the prefix trigrams of each ``(id, grams)`` set,
+    ``pos`` being a trigram's place in the rarest-first order."""
     exploded = sets.select("id", F.size("grams").alias("n"), F.explode("grams").alias("g"))
     ranked = _with_frequency(exploded, freq, n_grams).withColumn(
         "pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "g"))
     )
     keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
-    return ranked.where(F.col("pos") <= keep).select("id", "n", "g")
+    return ranked.where(F.col("pos") <= keep).select("id", "n", "pos", "g")
 
 
 def search(
@@ -95,12 +97,18 @@ def search(
     qp = prefixes(q_sets, freq, n_grams, threshold)
     dp = prefixes(doc_sets, freq, n_grams, threshold)
     t = F.lit(threshold)
+    # Jaccard >= t means an overlap of at least ceil(t / (1 + t) * (nq + nd)).
+    # Both sets follow the same order, so their first shared trigram is the
+    # earliest in each; from there at most 1 + min(nq - i, nd - j) can match.
+    need = F.ceil(t / (1 + t) * (F.col("nq") + F.col("nd")) - F.lit(1e-9))
     pairs = (
-        qp.select(F.col("id").alias("qid"), F.col("n").alias("nq"), "g")
-        .join(dp.select(F.col("id").alias("doc_id"), F.col("n").alias("nd"), "g"), "g")
+        qp.select(F.col("id").alias("qid"), F.col("n").alias("nq"), F.col("pos").alias("i"), "g")
+        .join(dp.select(F.col("id").alias("doc_id"), F.col("n").alias("nd"), F.col("pos").alias("j"), "g"), "g")
         .where((F.col("nd") >= F.col("nq") * t) & (F.col("nq") >= F.col("nd") * t))
+        .groupBy("qid", "doc_id", "nq", "nd")
+        .agg(F.min("i").alias("i"), F.min("j").alias("j"))
+        .where(1 + F.least(F.col("nq") - F.col("i"), F.col("nd") - F.col("j")) >= need)
         .select("qid", "doc_id")
-        .distinct()
     )
     scored = (
         pairs.join(q_sets.select(F.col("id").alias("qid"), F.col("grams").alias("qg")), "qid")
