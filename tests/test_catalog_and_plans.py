@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.text import fold_key, text_key
 from playtrail.operators import catalog as catalog_ops
 from playtrail.operators.catalog import FORMAT_ORDER, VARIOUS_ARTISTS, type_pair_order
-from playtrail.plans import catalog, charts, listen_log, popularity, sessions, stats_jobs, year
+from playtrail.plans import catalog, charts, listen_log, popularity, sessions, social, stats_jobs, year
 from playtrail.sources.tables import Tables
 
 
@@ -59,6 +59,8 @@ def test_text_key_ignores_case_punctuation_and_accents(spark):
         sessions.similar_users,
         year.year_report,
         catalog.rank_releases,
+        catalog.search_recordings,
+        social.timeline,
     ],
 )
 def test_plans_have_no_cartesian_or_row_udf(spark, small_dir, job):
