@@ -59,27 +59,11 @@ def global_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
 def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    The aggregate is computed first and its single row is attached as typed
-    literals, so the plan holds neither a join nor a nested loop; only one
-    row ever reaches the Spark driver.
+    Each column becomes a scalar subquery, so the plan holds neither a join
+    nor a nested loop, nothing passes through the Spark driver, and a shuffle
+    shared by the aggregate and ``df`` can be reused rather than recomputed.
     """
-    from pyspark.sql import types as T
-
-    fields = scalar.schema.fields
-    probe = scalar.select(
-        *[
-            F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
-            for f in fields
-        ]
-    ).first()
-    cols = []
-    for f in fields:
-        v = None if probe is None else probe[f.name]
-        if isinstance(f.dataType, T.TimestampType):
-            c = F.timestamp_micros(F.lit(v)) if v is not None else F.lit(None).cast("timestamp")
-        else:
-            c = F.lit(v).cast(f.dataType)
-        cols.append(c.alias(f.name))
+    cols = [scalar.select(f.name).scalar().alias(f.name) for f in scalar.schema.fields]
     return df.select("*", *cols)
 
 
