@@ -105,3 +105,26 @@ def test_user_name_similarity_matches_plain_jaccard(spark):
     for block in (1, 3, 100):
         got = similar_user_names(users, taste, block_users=block).select("user_id", "rank", "other_user_id", "similarity")
         assert Counter(spark_rows(got)) == Counter(want)
+
+
+def test_with_scalar_attaches_typed_values(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from playtrail.functions.ranking import with_scalar
+
+    rows = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 2, 3, 4, 5), None), (2, dt.datetime(2024, 5, 6), None)],
+        "x long, ts timestamp, missing string",
+    )
+    agg = rows.agg(F.max("ts").alias("latest"), F.sum("x").alias("total"), F.max("missing").alias("none"))
+    got = with_scalar(rows, agg).orderBy("x").collect()
+    assert [(r.x, r.latest, r.total, r.none) for r in got] == [
+        (1, dt.datetime(2025, 1, 2, 3, 4, 5), 3, None),
+        (2, dt.datetime(2025, 1, 2, 3, 4, 5), 3, None),
+    ]
+    assert dict(with_scalar(rows, agg).dtypes)["latest"] == "timestamp"
+    empty = rows.where(F.col("x") < 0)
+    on_empty = with_scalar(rows, empty.agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("latest")))
+    assert {(r.n, r.latest) for r in on_empty.collect()} == {(0, None)}
