@@ -77,6 +77,23 @@ def count_words(docs: DataFrame, text_col: str, train: Column) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("learnt").alias("learnt"), F.sum("everywhere").alias("everywhere"))
 
 
+def common_words(table: DataFrame, most: int) -> DataFrame:
+    """The words used most often, as many as fit in ``most`` with all words as frequent as they are.
+
+    A histogram of frequencies on a log scale, a few hundred rows, gives the
+    least frequency, so no task has to rank the whole table.
+    """
+    level = F.floor(8 * F.log2(F.col("everywhere")))
+    histogram = sorted(table.groupBy(level.alias("level")).count().collect(), reverse=True)
+    held, least = 0, None
+    for row in histogram:
+        held += row["count"]
+        if held > most:
+            break
+        least = row["level"]
+    return table.where(level >= least) if least is not None else table.limit(0)
+
+
 def fit_pieces(words: DataFrame, vocabulary: Vocabulary, ends: int) -> tuple[dict[str, float], list[float], float]:
     """Natural log probabilities of the pieces, of single bytes, and of a text's end.
 
@@ -134,7 +151,7 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, train: Column, id_col:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([found[" " + w] / math.log(10) for w in words], pa.float64())], names=["word", "learnt", "everywhere", "score"])
 
     table = saved(counted.mapInArrow(weigh, "word string, learnt long, everywhere long, score double"))
-    common = table.orderBy(F.desc("everywhere"), "word").limit(COMMON_WORDS).select("word", "learnt", "score").toArrow()
+    common = common_words(table, COMMON_WORDS).select("word", "learnt", "score").toArrow()
     lookup = spark.sparkContext.broadcast({w.encode(): (n, math.log10(n + 1) - norm, s) for w, n, s in zip(*(common.column(k).to_pylist() for k in range(3)))})
     end = (ends, math.log10(ends + 1) - norm, end_score / math.log(10))
 
