@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.llm.token_counts import in_batches, read_bytes
+from playtrail.llm.words import small_batches
 
 MARKER = "▁"
-GROUP_CHARS = 4 << 20
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -138,9 +138,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, known = shared.value, {}
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = []
-            for run in in_batches([x or "" for x in batch.column(at).to_pylist()], GROUP_CHARS):
+            for run in in_batches([x or "" for x in batch.column(at).to_pylist()]):
                 marked = [v.word.findall(" " + x) if x else [] for x in run]
                 if len(known) > REMEMBERED:
                     known.clear()
@@ -167,7 +167,7 @@ def decode_texts(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "piece_
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column(at)
             texts = [b"".join(map(spelled.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist()))[1:].decode(errors="replace") if x.is_valid else "" for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*rest, text_col])

@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.llm.words import small_batches
+
 BATCH_BYTES = 1 << 20
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -98,7 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         lengths_of, may_cut = length_counter(model.value, kind)
         known: dict[str, int] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens = []
             for run in in_batches([x or "" for x in batch.column(1).to_pylist()]):
                 cuts = [cut_text(x) if may_cut else [x] for x in run]

@@ -7,6 +7,8 @@ feed and carriage return, with A-Z lower-cased.  ``bytes.lower`` and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -23,6 +25,14 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes, or of one row if that is longer."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most // max(batch.nbytes, 1))
+        for k in range(0, max(batch.num_rows, 1), rows):
+            yield batch.slice(k, rows)
+
+
 def byte_texts(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of an Arrow string column, without decoding them."""
     return column.cast(pa.large_binary()).to_pylist()
