@@ -8,6 +8,8 @@ until every shard is as large as it should be.  Only then do rows move, once.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +20,8 @@ from playtrail.llm.words import saved
 COPY_BITS = 20
 PROBES = 32
 TOLERANCE = 0.001
-PART_ROWS = 100_000
-MOST_PARTS = 2048
+PART_BYTES = 64 << 20
+MOST_PARTS = 16_384
 
 
 def sort_key(id_col: str, text_col: str) -> Column:
@@ -73,9 +75,8 @@ def find_bounds(sizes: DataFrame, parts: int, tolerance: float) -> list[int]:
         below = bytes_below(sizes, ordered)
         for k in open_:
             a, b = spans[k]
-            for probe, held in zip(ordered, below):
-                if not a < probe < b:
-                    continue
+            inside = slice(bisect_right(ordered, a), bisect_left(ordered, b))
+            for probe, held in zip(ordered[inside], below[inside]):
                 if abs(held - targets[k]) < misses[k]:
                     chosen[k], misses[k] = probe, abs(held - targets[k])
                 if held <= targets[k]:
@@ -93,14 +94,14 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     that agree in both text and id, which stay together.  Columns named
     ``shard`` or ``slot`` are replaced.
 
-    Each shard is cut further into parts of about 100,000 rows, up to a fixed
-    number in all, so that no task has to sort a whole shard.
+    Each shard is cut further into parts of about 64 MB, up to a fixed number
+    in all, so that no task has to sort a whole shard.
     """
     size = (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("long")
     sizes = saved(docs.select(sort_key(id_col, text_col).alias("key"), size.alias("size")))
-    rows, total = sizes.agg(F.count(F.lit(1)), F.sum("size")).first()
-    each = max(1, min(MOST_PARTS // shards, -(-rows // (PART_ROWS * shards))))
-    bounds = find_bounds(sizes, shards * each, (total or 0) / shards * TOLERANCE / 2)
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    each = max(1, min(MOST_PARTS // shards, -(-total // (PART_BYTES * shards))))
+    bounds = find_bounds(sizes, shards * each, total / shards * TOLERANCE / 2)
     counts = sizes.select(part_of(F.col("key"), bounds).alias("part")).groupBy("part").count().toArrow().to_pandas()
     held = dict(counts.itertuples(index=False))
     before = [sum(held.get(p, 0) for p in range(part // each * each, part)) for part in range(shards * each)]

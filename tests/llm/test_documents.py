@@ -113,7 +113,9 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert private_data.find_private_data(frame(spark, texts).limit(0)).count() == 0
 
 
-def test_shards_have_equal_bytes_and_gapless_slots(spark):
+@pytest.mark.parametrize("part", [1 << 26, 10_000])
+def test_shards_have_equal_bytes_and_gapless_slots(spark, monkeypatch, part):
+    monkeypatch.setattr(sharding, "PART_BYTES", part)
     rng = random.Random(4)
     texts = [t for t in ODD if len(t or "") < 50] + [prose(rng, rng.randrange(5, 60)) for _ in range(3000)] + ["the same text " * 8] * 1500
     docs = frame(spark, texts)
