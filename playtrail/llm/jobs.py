@@ -102,8 +102,7 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces`` and ``restored``: whether decoding gives the text again."""
     vocabulary = pieces.read_vocabulary(docs.sparkSession, tokenizer_file(PIECE_MODEL))
     encoded = pieces.encode_texts(docs.select("doc_id", "text"), vocabulary)
-    decoded = pieces.decode_texts(encoded.withColumnRenamed("text", "original"), vocabulary)
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.col("text") == F.coalesce("original", F.lit(""))).alias("restored"))
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
 def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:

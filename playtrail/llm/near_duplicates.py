@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.components import connected_components
-from playtrail.llm.words import byte_texts, mix, saved, shingles
+from playtrail.llm.words import byte_texts, mix, saved, shingles, small_batches
 
 HASHES = 64
 ORDERS = 16
@@ -38,7 +38,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for text in byte_texts(batch.column(1)):
             found = shingles(text)
@@ -95,7 +95,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         found = [shingles(text) for text in byte_texts(batch.column(1))]
         keys = [int(mix(x).sum(dtype=np.uint64).astype(np.int64)) for x in found]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], names=["doc_id", "set_key", "hashes"])

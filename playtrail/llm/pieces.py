@@ -126,32 +126,40 @@ def encode_words(words: Iterable[str], v: Vocabulary) -> Iterator[tuple[str, byt
         yield word, np.array(ids, np.int32).tobytes()
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
-    """The rows of ``docs`` with an array of piece ids added.
+def decode_ids(ids: np.ndarray, spelled: list[bytes]) -> str:
+    """The text that piece ids stand for, without the space that marked its first word."""
+    return b"".join(map(spelled.__getitem__, ids.tolist()))[1:].decode(errors="replace")
 
-    A null or empty text gets an empty array.  Texts of any length are encoded
-    whole.  A column named like ``ids_col`` is replaced; all others stay.
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "piece_ids", restored_col: str = "restored") -> DataFrame:
+    """The rows of ``docs`` with an array of piece ids, and whether decoding it gives the text again.
+
+    A null or empty text gets an empty array, which stands for an empty text.
+    Texts of any length are encoded whole.  Columns named like ``ids_col`` or
+    ``restored_col`` are replaced; all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    rest = [c for c in docs.columns if c != ids_col]
+    rest = [c for c in docs.columns if c not in (ids_col, restored_col)]
     at = rest.index(text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, known = shared.value, {}
         for batch in small_batches(batches):
-            packed = []
+            packed, restored = [], []
             for run in in_batches([x or "" for x in batch.column(at).to_pylist()]):
                 marked = [v.word.findall(" " + x) if x else [] for x in run]
                 if len(known) > REMEMBERED:
                     known.clear()
                 known.update(encode_words(sorted({w for words in marked for w in words if w not in known}), v))
-                packed += [b"".join(map(known.__getitem__, words)) for words in marked]
+                done = [b"".join(map(known.__getitem__, words)) for words in marked]
+                restored += [decode_ids(np.frombuffer(x, np.int32), v.spelled) == text for x, text in zip(done, run)]
+                packed += done
             ends = np.cumsum([0, *[len(x) // 4 for x in packed]], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*rest, ids_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids, pa.array(restored, pa.bool_())], names=[*rest, ids_col, restored_col])
 
     slim = docs.select(*rest)
-    schema = slim.withColumn(ids_col, F.array().cast("array<int>")).schema
+    schema = slim.withColumn(ids_col, F.array().cast("array<int>")).withColumn(restored_col, F.lit(True)).schema
     return slim.mapInArrow(encode, schema)
 
 
@@ -169,7 +177,7 @@ def decode_texts(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "piece_
         spelled = shared.value
         for batch in small_batches(batches):
             ids = batch.column(at)
-            texts = [b"".join(map(spelled.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist()))[1:].decode(errors="replace") if x.is_valid else "" for x in ids]
+            texts = [decode_ids(x.values.to_numpy(zero_copy_only=False), spelled) if x.is_valid else "" for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*rest, text_col])
 
     slim = docs.select(*rest)

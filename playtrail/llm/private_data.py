@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.words import byte_texts, saved, words_of
+from playtrail.llm.words import byte_texts, saved, small_batches, words_of
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 4
@@ -117,7 +117,7 @@ def spell(spans: list[Span]) -> str:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     near = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("known", pa.bool_()), ("string", pa.string()), ("patterns", pa.list_(pa.string()))]))
-    for batch in batches:
+    for batch in small_batches(batches):
         spans, seen = [], []
         for text in batch.column(1).to_pylist():
             found = standard_spans(text or "")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.words import byte_texts, saved
+from playtrail.llm.words import byte_texts, saved, small_batches
 
 FOURIER_FEATURES = 256
 KERNEL_WIDTH = 3.0
@@ -62,7 +62,7 @@ def with_statistics(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id`` and the array ``x`` of statistics for every row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [statistics(t) for t in byte_texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], names=["id", "x"])
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.pieces import Vocabulary, best_cuts, shared_prefix
-from playtrail.llm.words import byte_texts, saved, words_of
+from playtrail.llm.words import byte_texts, saved, small_batches, words_of
 
 COMMON_WORDS = 100_000
 HELD_WORDS = 1_000_000
@@ -157,7 +157,7 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, train: Column, id_col:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lookup.value
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for text in byte_texts(batch.column(2)):
                 counts = Counter(words_of(text))

@@ -57,7 +57,8 @@ def test_best_cuts_score_as_high_as_the_library(vocabulary):
 def test_every_text_decodes_to_itself(spark, vocabulary):
     texts = TEXTS + list(ODD) + [prose(random.Random(9), 3000)]
     encoded = pieces.encode_texts(frame(spark, texts), vocabulary)
-    assert encoded.columns == [*frame(spark, []).columns, "piece_ids"]
+    assert encoded.columns == [*frame(spark, []).columns, "piece_ids", "restored"]
+    assert all(r.restored for r in encoded.collect())
     decoded = pieces.decode_texts(encoded, vocabulary)
     assert {r.doc_id: r.text for r in decoded.collect()} == {k: t or "" for k, t in enumerate(texts)}
     assert pieces.encode_texts(frame(spark, texts).limit(0), vocabulary).count() == 0
