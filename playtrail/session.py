@@ -25,12 +25,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "playt
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a local trial run) is a fresh scratch
-    folder made and registered.
+    Only in a local trial run without the setting is a fresh scratch folder
+    made and registered; on a cluster, every machine would see another folder.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="playtrail-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

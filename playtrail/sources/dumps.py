@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from playtrail.functions.columns import in_window, ts_lit
 from playtrail.functions.ranking import with_scalar
+from playtrail.sources.sinks import read_if_stored
 from playtrail.sources.tables import LISTEN_COLUMNS, LISTEN_SCHEMA, as_instants
 
 LEDGER_SCHEMA = "dump_id string, dump_type string, imported_at timestamp"
@@ -65,10 +66,8 @@ def scan_listens(listens: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, base: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{base.rstrip('/')}/ledger")
-    except Exception:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    ledger = read_if_stored(spark, f"{base.rstrip('/')}/ledger")
+    return spark.createDataFrame([], LEDGER_SCHEMA) if ledger is None else ledger
 
 
 def _record(spark: SparkSession, base: str, dump_id: str, dump_type: str) -> None:
@@ -258,7 +257,7 @@ def _decompress_udf():
 
         def one(path, data):
             if path.endswith(".zst"):
-                data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
+                data = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read()
             elif path.endswith(".gz"):
                 data = gzip.decompress(data)
             return data.decode("utf-8")

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,19 @@ def write_run(
     return path
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None where nothing has been written yet.
+
+    Any other failure is raised: a table that can't be read is not an empty one.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def mark_complete(spark: SparkSession, base: str, run_id: str, parts: Sequence[str] = ("all",)) -> None:
     """Append one ledger row per finished part (for example per period) of a run."""
     now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
@@ -50,9 +64,8 @@ def mark_complete(spark: SparkSession, base: str, run_id: str, parts: Sequence[s
 
 def latest_run(spark: SparkSession, base: str, part: str = "all") -> str | None:
     """The newest completed run id of a part, or None."""
-    try:
-        ledger = spark.read.parquet(f"{base.rstrip('/')}/ledger")
-    except Exception:
+    ledger = read_if_stored(spark, f"{base.rstrip('/')}/ledger")
+    if ledger is None:
         return None
     row = ledger.where(F.col("part") == part).orderBy(F.col("completed_at").desc(), F.col("run_id").desc()).first()
     return row["run_id"] if row else None
