@@ -481,15 +481,16 @@ def resolve_ids(pairs: DataFrame, redirects: DataFrame, recordings: DataFrame, m
     )
 
 
-def area_countries(areas: DataFrame, rounds: int = 6) -> DataFrame:
+def area_countries(areas: DataFrame) -> DataFrame:
     """The country code of every area: its own, else its nearest ancestor's.
 
     ``areas`` holds ``(area_id, parent_id, country_code)`` with a code only on
     areas that are countries.  Each round of pointer jumping lets an area
-    without a code look ``2**round`` parents further up, so ``rounds``
-    self-joins of the (small) area table resolve chains up to ``2**rounds``
-    deep; deeper chains, cycles and missing parents leave the code null.
+    without a code look ``2**round`` parents further up.  No chain is longer
+    than the table, so the number of rounds follows from its size; cycles and
+    missing parents leave the code null.
     """
+    rounds = areas.count().bit_length()
     state = areas.select("area_id", F.col("parent_id").alias("ptr"), "country_code")
     for _ in range(rounds):
         up = state.select(
