@@ -147,6 +147,34 @@ def apply_deletes(listens: DataFrame, deletes: DataFrame) -> DataFrame:
     return listens.join(requested, LISTEN_KEY, "left_anti").select(*listens.columns)
 
 
+def last_purges(events: DataFrame) -> DataFrame:
+    """The latest time up to which each user wants their listens removed."""
+    return events.where(F.col("event_type") == "purge_listens").groupBy("user_id").agg(F.max("created").alias("purged_to"))
+
+
+def purge_user_listens(listens: DataFrame, purges: DataFrame) -> DataFrame:
+    """Listens but for those ingested up to their user's purge; old plays imported later stay."""
+    kept = F.col("purged_to").isNull() | (F.col("created") > F.col("purged_to"))
+    return listens.join(purges, "user_id", "left").where(kept).select(*listens.columns)
+
+
+def store_changes(store: DataFrame, survivors: DataFrame, fresh: DataFrame, users: DataFrame) -> DataFrame:
+    """Per user, totals of the surviving listens, and how many listens were added and removed.
+
+    ``store`` is the log with the ``fresh`` listens, before removal.  A listen
+    is a distinct key, however many rows repeat it.
+    """
+    before = store.select(*LISTEN_KEY).distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("before"))
+    added = fresh.groupBy("user_id").agg(F.count(F.lit(1)).alias("added"))
+    everyone = users.select("user_id").unionByName(before.select("user_id"))
+    left = user_listen_totals(survivors, everyone)
+    return left.join(before, "user_id", "left").join(added, "user_id", "left").select(
+        *left.columns,
+        F.coalesce("added", F.lit(0)).alias("added"),
+        (F.coalesce("before", F.lit(0)) - F.col("listen_count")).alias("removed"),
+    )
+
+
 def repair_totals(totals: DataFrame, survivors: DataFrame, deletes: DataFrame, users: DataFrame) -> DataFrame:
     """Recompute totals only for users named in deletion requests."""
     affected = deletes.select("user_id").distinct()

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.columns import ts_lit
 from playtrail.operators import catalog, listen_log, submissions
-from playtrail.sources.tables import Tables
+from playtrail.session import checkpoint_dir
+from playtrail.sources.sinks import mark_complete, new_run_id, stored
+from playtrail.sources.tables import LISTEN_COLUMNS, Tables
 
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,51 @@ def apply_listen_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listen_log.apply_deletes(t.listens, t.listen_deletes)
 
 
+def by_month(listens: DataFrame) -> DataFrame:
+    return listens.withColumns({"year": F.year("listened_at"), "month": F.month("listened_at")})
+
+
+def purge_user_listens(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The listen log after users' requests to remove all their listens.
+
+    Writes the new log and the repaired totals below ``out``, by default the
+    shared checkpoint folder.
+    """
+    t = Tables(spark, data_dir)
+    base, run = out or f"{checkpoint_dir(spark)}/purged", new_run_id()
+    purges = listen_log.last_purges(t.table("user_events"))
+    kept = stored(by_month(listen_log.purge_user_listens(t.listens, purges)), f"{base}/listens", run, ["year", "month"])
+    stored(listen_log.repair_totals(listen_log.user_listen_totals(t.listens, t.users), kept, purges, t.users), f"{base}/totals", run)
+    mark_complete(spark, base, run)
+    return kept.select(*LISTEN_COLUMNS)
+
+
+def nightly_store_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Take in waiting submissions, carry out deletions and purges, and return every user's totals.
+
+    Writes below ``out`` (by default the shared checkpoint folder) the
+    rejected submissions with their reasons, the new text rows, the new log by
+    year and month, and the totals.  A run counts only once the ledger lists
+    it, so one that stopped midway is simply started again.
+    """
+    t = Tables(spark, data_dir)
+    base, run = out or f"{checkpoint_dir(spark)}/nightly", new_run_id()
+    checked = submissions.parse_payloads(t.listen_payloads).withColumn("reason", submissions.rejection_reason(F.col("received_at")))
+    rejected = checked.where(F.col("reason").isNotNull())
+    stored(rejected.select("payload_id", "user_id", "listen_type", "received_at", "reason", "body"), f"{base}/rejected", run)
+    assigned = stored(assigned_listens(t), f"{base}/assigned", run)
+    stored(listen_log.new_text_rows(assigned).select(*t.msid_texts.columns), f"{base}/texts", run)
+
+    fresh = listen_log.dedupe_new_listens(assigned, t.listens).withColumn("created", F.col("received_at")).withColumn("recording_name", F.col("track_name"))
+    fresh = stored(fresh.select(*[c for c in LISTEN_COLUMNS if c in fresh.columns]), f"{base}/fresh", run)
+    store = t.listens.unionByName(fresh, allowMissingColumns=True)
+    kept = listen_log.purge_user_listens(listen_log.apply_deletes(store, t.listen_deletes), listen_log.last_purges(t.table("user_events")))
+    kept = stored(by_month(kept), f"{base}/listens", run, ["year", "month"])
+    totals = stored(listen_log.store_changes(store, kept, fresh, t.users), f"{base}/totals", run)
+    mark_complete(spark, base, run)
+    return totals
+
+
 def crowd_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return listen_log.crowd_mapping(Tables(spark, data_dir).user_mapping)
 

@@ -39,6 +39,11 @@ def write_run(
     return path
 
 
+def stored(df: DataFrame, base: str, run_id: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a run of ``base`` and return it read back."""
+    return df.sparkSession.read.parquet(write_run(df, base, run_id, partition_by))
+
+
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at a path, or None where nothing has been written yet.
 

@@ -23,6 +23,8 @@ TABLES = [
     "artists",
     "recordings",
     "releases",
+    "user_events",
+    "playlists",
 ]
 
 
