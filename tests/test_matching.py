@@ -54,3 +54,11 @@ def test_stream_mapping_equals_batch_refresh_of_new_ids(spark, small_dir):
     new_ids = listen_log.assign_msids(spark, small_dir).where("is_new").select("recording_msid").distinct()
     streamed = streams.stream_mapping(spark, small_dir)
     assert Counter(r.recording_msid for r in streamed.collect()) == Counter(r.recording_msid for r in new_ids.collect())
+
+
+def test_typos_in_artist_and_title(spark):
+    """Names made up for the test."""
+    doc = "recording_mbid string, release_mbid string, rank int, h_ac string, h_r string, h_rel string, h_ac_d string, h_r_d string"
+    docs = spark.createDataFrame([("r1", "x", 1, "silver harbour", "morning letters", "x", "", ""), ("r2", "x", 2, "silver harbour", "evening letters", "x", "", "")], doc)
+    texts = spark.createDataFrame([("t1", "Mornng Letters", "Silver Harbor", None), ("t2", "Noon", "Gold", None)], "recording_msid string, recording string, artist_credit string, release string")
+    assert [tuple(r) for r in matching.match_fuzzy(texts, docs).collect()] == [("t1", "r1", "x", "high_quality")]
