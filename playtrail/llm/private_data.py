@@ -12,21 +12,20 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.words import byte_texts, saved, small_batches, words_of
+from playtrail.llm.words import count_words, saved, small_batches, words_of
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 4
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.75
-MOST_PATTERNS = 50_000
 CONTEXT_CHARS = 48
+SPACES = " \t\n\v\f\r"
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -106,9 +105,15 @@ def loose_spans(text: str, taken: list[Span]) -> list[Span]:
 
 
 def context(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns around a span: the word before it and the word after it."""
-    before, after = text[max(0, start - CONTEXT_CHARS) : start].lower().split(), text[end : end + CONTEXT_CHARS].lower().split()
-    return [f"{w} _" for w in before[-1:]] + [f"_ {w}" for w in after[:1]]
+    """The lexical patterns around a span: the word before it and the word after it.
+
+    Only whole words count.  Of a bracket or comma that touches the span there
+    is no telling how often it occurs elsewhere.
+    """
+    before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+    left = words_of(before.encode())[-1:] if before[-1:] in SPACES else []
+    right = words_of(after.encode())[:1] if after[:1] in SPACES else []
+    return [f"{w.decode()} _" for w in left] + [f"_ {w.decode()}" for w in right]
 
 
 def spell(spans: list[Span]) -> str:
@@ -127,34 +132,19 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))), pa.array(seen, near)], names=["id", "standard", "seen"])
 
 
-def _pattern_counts(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often the word of each pattern occurs in the whole corpus."""
-    words = {r.word for r in patterns.select(F.trim(F.translate("pattern", "_", " ")).alias("word")).distinct().collect()}
-    shared = texts.sparkSession.sparkContext.broadcast({w.encode() for w in words})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
-        for batch in batches:
-            for text in byte_texts(batch.column(0)):
-                total.update(filter(shared.value.__contains__, words_of(text)))
-        yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in total], pa.string()), pa.array(list(total.values()), pa.int64())], names=["word", "n"])
-
-    return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("everywhere"))
-
-
 def learn_strings(texts: DataFrame, seen: DataFrame) -> DataFrame:
     """Strings (``kind``, ``string``) that patterns learnt from the seeds single out.
 
     ``seen`` has one row for each occurrence of a known or possible identifier
-    and a pattern next to it.  Patterns need three different seeds; of those,
-    the best supported are kept, up to a number that bounds the lexicon sent
-    to the executors.
+    and a pattern next to it.  Patterns need three different seeds.  How often
+    their words occur in the whole corpus comes from a join with its word
+    counts, so the lexicon may grow with the corpus.
     """
     edges = saved(seen.groupBy("kind", "pattern", "string", "known").agg(F.count(F.lit(1)).alias("n")))
-    seeds = edges.where("known").groupBy("kind", "pattern").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    lexicon = saved(seeds.orderBy(F.desc("seeds"), "kind", "pattern").limit(MOST_PATTERNS))
-    counts = _pattern_counts(texts, lexicon)
-    sized = lexicon.withColumn("word", F.trim(F.translate("pattern", "_", " "))).join(counts, "word").select("kind", "pattern", "everywhere")
+    lexicon = edges.where("known").groupBy("kind", "pattern").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
+    word = F.expr("if(startswith(pattern, '_ '), substring(pattern, 3), substring(pattern, 1, length(pattern) - 2))")
+    counts = count_words(texts, "text", F.lit(False))
+    sized = lexicon.withColumn("word", word).join(counts, "word").select("kind", "pattern", "everywhere")
     graph = saved(edges.join(sized, ["kind", "pattern"]))
     scores = graph.select("kind", "string", F.col("known").cast("double").alias("score")).groupBy("kind", "string").agg(F.max("score").alias("score"))
     for _ in range(ROUNDS):

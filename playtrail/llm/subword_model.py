@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.pieces import Vocabulary, best_cuts, shared_prefix
-from playtrail.llm.words import byte_texts, saved, small_batches, words_of
+from playtrail.llm.words import byte_texts, count_words, saved, small_batches, words_of
 
 COMMON_WORDS = 100_000
-HELD_WORDS = 1_000_000
 PRIOR_WEIGHT = 1000.0
 
 
@@ -52,31 +51,6 @@ def lattice_scores(words: Iterable[str], scores: dict[str, float], byte_scores:
         yield word, ahead[-1]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of one partition with their counts in training texts and in all; many words leave in several parts."""
-    learnt, other = Counter(), Counter()
-
-    def rows() -> pa.RecordBatch:
-        words = list(learnt.keys() | other.keys())
-        out = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array([learnt[w] for w in words], pa.int64()), pa.array([learnt[w] + other[w] for w in words], pa.int64())], names=["word", "learnt", "everywhere"])
-        learnt.clear()
-        other.clear()
-        return out
-
-    for batch in batches:
-        for text, train in zip(byte_texts(batch.column(0)), batch.column(1).to_pylist()):
-            (learnt if train else other).update(words_of(text))
-            if len(learnt) + len(other) > HELD_WORDS:
-                yield rows()
-    yield rows()
-
-
-def count_words(docs: DataFrame, text_col: str, train: Column) -> DataFrame:
-    """Every distinct word with ``learnt``, its count in training texts, and ``everywhere``, in all texts."""
-    parts = docs.select(F.col(text_col).alias("text"), train.alias("train")).mapInArrow(_count_words, "word string, learnt long, everywhere long")
-    return parts.groupBy("word").agg(F.sum("learnt").alias("learnt"), F.sum("everywhere").alias("everywhere"))
-
-
 def common_words(table: DataFrame, most: int) -> DataFrame:
     """The words used most often, as many as fit in ``most`` with all words as frequent as they are.
 

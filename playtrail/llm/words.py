@@ -1,4 +1,4 @@
-"""Words of a text, their hashes, and saving intermediate tables.
+"""Words of a text, their hashes and counts, and saving intermediate tables.
 
 A word is a run of bytes other than space, tab, newline, vertical tab, form
 feed and carriage return, with A-Z lower-cased.  ``bytes.lower`` and
@@ -7,6 +7,7 @@ feed and carriage return, with A-Z lower-cased.  ``bytes.lower`` and
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from playtrail.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
+HELD_WORDS = 1_000_000
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
@@ -68,6 +70,31 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of one partition with their counts in training texts and in all; many words leave in several parts."""
+    learnt, other = Counter(), Counter()
+
+    def rows() -> pa.RecordBatch:
+        words = list(learnt.keys() | other.keys())
+        out = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array([learnt[w] for w in words], pa.int64()), pa.array([learnt[w] + other[w] for w in words], pa.int64())], names=["word", "learnt", "everywhere"])
+        learnt.clear()
+        other.clear()
+        return out
+
+    for batch in batches:
+        for text, train in zip(byte_texts(batch.column(0)), batch.column(1).to_pylist()):
+            (learnt if train else other).update(words_of(text))
+            if len(learnt) + len(other) > HELD_WORDS:
+                yield rows()
+    yield rows()
+
+
+def count_words(docs: DataFrame, text_col: str, train: Column) -> DataFrame:
+    """Every distinct word with ``learnt``, its count in training texts, and ``everywhere``, in all texts."""
+    parts = docs.select(F.col(text_col).alias("text"), train.alias("train")).mapInArrow(_count_words, "word string, learnt long, everywhere long")
+    return parts.groupBy("word").agg(F.sum("learnt").alias("learnt"), F.sum("everywhere").alias("everywhere"))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, written to the shared checkpoint folder, with their lineage cut."""
     checkpoint_dir(df.sparkSession)

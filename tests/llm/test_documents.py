@@ -113,6 +113,16 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert private_data.find_private_data(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_contexts_are_whole_words(spark):
+    assert private_data.context("see user_id 123 É next", 12, 15) == ["user_id _", "_ É"]
+    assert private_data.context("(123), x", 1, 4) == [] and private_data.context("123", 0, 3) == []
+    # Made-up numbers: brackets around real phone numbers must not turn every bracketed number into one.
+    texts = [f"reach me (+1 20{k} 555 01{k:02d} ) or ( later )" for k in range(10)] + ["made in (555-0187-99) lots", "user_id 555-0187-22 joined"]
+    texts += [f"user_id +1 30{k} 555 01{k:02d} joined" for k in range(10)]
+    rows = {r.doc_id: r for r in private_data.find_private_data(frame(spark, texts)).collect()}
+    assert not rows[10].spans and [s.kind for s in rows[11].spans] == ["phone"]
+
+
 @pytest.mark.parametrize("part", [1 << 26, 10_000])
 def test_shards_have_equal_bytes_and_gapless_slots(spark, monkeypatch, part):
     monkeypatch.setattr(sharding, "PART_BYTES", part)
