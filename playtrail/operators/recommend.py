@@ -63,14 +63,13 @@ def interaction_matrix(listens: DataFrame, latest, min_listens: int = 0) -> Data
     )
 
 
-def matrix_summary(listens_in_window: DataFrame, matrix: DataFrame) -> DataFrame:
+def matrix_summary(matrix: DataFrame) -> DataFrame:
     """Row counts stored alongside the matrix."""
-    return listens_in_window.agg(F.count(F.lit(1)).alias("listens")).crossJoin(
-        matrix.agg(
-            F.countDistinct("user_id").alias("users"),
-            F.countDistinct("recording_mbid").alias("recordings"),
-            F.count(F.lit(1)).alias("playcounts"),
-        )
+    return matrix.agg(
+        F.coalesce(F.sum("playcount"), F.lit(0)).alias("listens"),
+        F.countDistinct("user_id").alias("users"),
+        F.countDistinct("recording_mbid").alias("recordings"),
+        F.count(F.lit(1)).alias("playcounts"),
     )
 
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.operators import catalog
+from playtrail.session import checkpoint_dir
+from playtrail.sources import sinks
 from playtrail.sources.tables import Tables
 
 
@@ -14,16 +16,19 @@ def rank_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.rank_releases(t.releases, t.artists)
 
 
-def canonical_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return catalog.canonical_recordings(t.recordings, t.releases, catalog.rank_releases(t.releases, t.artists))
+def canonical_recordings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The stored canonical table, keyed on artist and title."""
+    return _store_canonical(Tables(spark, data_dir), out or f"{checkpoint_dir(spark)}/canonical", with_release=False)
 
 
-def canonical_recordings_with_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return catalog.canonical_recordings(
-        t.recordings, t.releases, catalog.rank_releases(t.releases, t.artists), with_release=True
-    )
+def canonical_recordings_with_release(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The stored canonical table, keyed on artist, title and release name."""
+    return _store_canonical(Tables(spark, data_dir), out or f"{checkpoint_dir(spark)}/canonical-with-release", with_release=True)
+
+
+def _store_canonical(t: Tables, base: str, with_release: bool) -> DataFrame:
+    ranks = catalog.rank_releases(t.releases, t.artists)
+    return sinks.published(catalog.canonical_recordings(t.recordings, t.releases, ranks, with_release=with_release), base)
 
 
 def canonical_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +102,14 @@ def match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_fuzzy(t.msid_texts, docs, explain=True)
 
 
-def update_mapping(spark: SparkSession, data_dir: str, now: str = "2025-07-01 00:00:00") -> DataFrame:
+def update_mapping(spark: SparkSession, data_dir: str, now: str = "2025-07-01 00:00:00", out: str | None = None) -> DataFrame:
+    """The refreshed mapping, stored as a whole; a run that stopped midway is simply started again."""
     from playtrail.operators import matching
 
     t = Tables(spark, data_dir)
     canonical, docs = _matching_inputs(t)
-    return matching.update_mapping(t.auto_mapping, t.msid_texts, canonical, docs, now)
+    mapping = matching.update_mapping(t.auto_mapping, t.msid_texts, canonical, docs, now)
+    return sinks.published(mapping, out or f"{checkpoint_dir(spark)}/mapping")
 
 
 def search_recordings(spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.7) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.columns import ts_lit
 from playtrail.operators import catalog, listen_log, submissions
 from playtrail.session import checkpoint_dir
+from playtrail.sources import sinks
 from playtrail.sources.sinks import mark_complete, new_run_id, stored
 from playtrail.sources.tables import LISTEN_COLUMNS, Tables
 
@@ -33,14 +34,24 @@ def dedupe_new_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return fresh.select("payload_id", "listened_at", "user_id", "recording_msid")
 
 
-def user_listen_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_listen_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every user's totals, stored for later runs to add to."""
     t = Tables(spark, data_dir)
-    return listen_log.user_listen_totals(t.listens, t.users)
+    return sinks.published(listen_log.user_listen_totals(t.listens, t.users), out or f"{checkpoint_dir(spark)}/totals")
 
 
-def apply_listen_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_listen_deletes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The listen log without the listens that users asked to delete.
+
+    Writes the new log, and the totals with those users' recomputed.
+    """
     t = Tables(spark, data_dir)
-    return listen_log.apply_deletes(t.listens, t.listen_deletes)
+    base, run = out or f"{checkpoint_dir(spark)}/deleted", new_run_id()
+    kept = stored(by_month(listen_log.apply_deletes(t.listens, t.listen_deletes)), f"{base}/listens", run, ["year", "month"])
+    totals = listen_log.user_listen_totals(t.listens, t.users)
+    stored(listen_log.repair_totals(totals, kept, t.listen_deletes, t.users), f"{base}/totals", run)
+    mark_complete(spark, base, run)
+    return kept.select(*LISTEN_COLUMNS)
 
 
 def by_month(listens: DataFrame) -> DataFrame:
@@ -92,15 +103,17 @@ def crowd_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return listen_log.crowd_mapping(Tables(spark, data_dir).user_mapping)
 
 
-def enrich_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_listens(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The listen fact table, written by year and month of event time."""
     t = Tables(spark, data_dir)
     ranks = catalog.rank_releases(t.releases, t.artists)
     rec_release = catalog.recording_release_redirect(t.releases, ranks).join(
         t.releases.select("release_mbid", "release_name"), "release_mbid"
     )
-    return listen_log.enrich_listens(
+    facts = listen_log.enrich_listens(
         t.listens, t.msid_texts, t.auto_mapping, t.user_mapping, t.recordings, rec_release
     )
+    return sinks.published(by_month(facts), out or f"{checkpoint_dir(spark)}/facts", ["year", "month"]).drop("year", "month")
 
 
 def page_requests(users: DataFrame, before: str = "2025-01-01 00:00:00", after: str = "2024-01-01 00:00:00") -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.operators import year as y
+from playtrail.session import checkpoint_dir
+from playtrail.sources import sinks
 from playtrail.sources.tables import Tables
 
 YEAR = 2024
@@ -75,10 +77,11 @@ def year_tracks(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFra
     return y.tracks(y.in_year(Tables(spark, data_dir).listens, year))
 
 
-def year_report(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def year_report(spark: SparkSession, data_dir: str, year: int = YEAR, out: str | None = None) -> DataFrame:
+    """One stored report for each user; a new run for the year replaces the last."""
     t = Tables(spark, data_dir)
     ly = y.in_year(t.listens, year)
-    return y.report(
+    report = y.report(
         t.users,
         y.listen_count(ly),
         y.listening_time(ly, t.recordings),
@@ -86,3 +89,4 @@ def year_report(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFra
         y.new_artist_count(t.listens, year),
         y.similar_users_of_year(ly),
     )
+    return sinks.published(report, out or f"{checkpoint_dir(spark)}/reports/{year}")

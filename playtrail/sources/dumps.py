@@ -3,15 +3,17 @@ incremental dumps once each, and importing JSON-lines and history files.
 
 The snapshot is Parquet laid out by ``year`` and ``month`` of ``listened_at``,
 so a time-window scan reads only the partitions that can hold the window.
-Each full dump becomes a new snapshot folder and is recorded in an import
-ledger; readers take the snapshot named by the newest full-dump ledger row,
-so a replacement is atomic for them.
+Each load of a full dump writes a new snapshot folder and then a row of the
+import ledger; readers take the folder that the newest such row names, so a
+replacement is atomic for them.  Increments are kept beside the snapshots under
+the full dump they follow, so loading that dump again loses none of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, timezone
+from datetime import datetime
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +22,18 @@ from pyspark.sql import types as T
 
 from playtrail.functions.columns import in_window, ts_lit
 from playtrail.functions.ranking import with_scalar
-from playtrail.sources.sinks import read_if_stored
+from playtrail.sources.sinks import new_run_id, read_if_stored
 from playtrail.sources.tables import LISTEN_COLUMNS, LISTEN_SCHEMA, as_instants
 
-LEDGER_SCHEMA = "dump_id string, dump_type string, imported_at timestamp"
+LEDGER_SCHEMA = "dump_id string, dump_type string, full_dump string, folder string, imported_at timestamp"
 # Listen dumps carry this schema version; any other is refused.
 LISTEN_DUMP_SCHEMA_VERSION = 1
 
 
 def with_partitions(listens: DataFrame) -> DataFrame:
-    """Add ``year`` and ``month`` of the event time (UTC)."""
+    """The listens in their fixed schema, with ``year`` and ``month`` of the event time (UTC)."""
     return listens.select(
-        *LISTEN_COLUMNS,
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTEN_SCHEMA.fields],
         F.year("listened_at").cast("int").alias("year"),
         F.month("listened_at").cast("int").alias("month"),
     )
@@ -70,94 +72,66 @@ def read_ledger(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA) if ledger is None else ledger
 
 
-def _record(spark: SparkSession, base: str, dump_id: str, dump_type: str) -> None:
-    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    row = spark.createDataFrame([(dump_id, dump_type, now)], "dump_id string, dump_type string, imported_at string")
-    row.withColumn("imported_at", F.col("imported_at").cast("timestamp")).coalesce(1).write.mode("append").parquet(
-        f"{base.rstrip('/')}/ledger"
-    )
+def _record(ledger_rows: DataFrame, base: str) -> None:
+    stamped = ledger_rows.withColumn("imported_at", F.current_timestamp())
+    stamped.coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/ledger")
 
 
-def load_full_dump(spark: SparkSession, dump: DataFrame, base: str, dump_id: str) -> str:
-    """Write a full dump as a new snapshot and record it; return the snapshot path.
+def newest_full_dump(ledger: DataFrame) -> tuple[str, str] | None:
+    """Id and snapshot folder of the full dump loaded last."""
+    row = ledger.where("dump_type = 'full'").orderBy(F.desc("imported_at"), F.desc("folder")).first()
+    return (row["dump_id"], row["folder"]) if row else None
 
-    The dump is cast to the fixed eleven-column schema before writing.
-    Re-running with the same dump id rewrites the same folder.
-    """
-    typed = dump.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTEN_SCHEMA.fields])
-    path = f"{base.rstrip('/')}/snapshots/{dump_id}"
-    with_partitions(typed).write.mode("overwrite").partitionBy("year", "month").parquet(path)
-    _record(spark, base, dump_id, "full")
-    return path
 
+def load_full_dump(spark: SparkSession, dump: DataFrame, base: str, dump_id: str) -> str:
+    """Write a full dump as a new snapshot and record it; return the snapshot's folder.
 
-def current_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The listens of the newest full dump plus every increment applied after it."""
-    ledger = read_ledger(spark, base)
-    full = ledger.where(F.col("dump_type") == "full").orderBy(F.col("imported_at").desc()).first()
-    if full is None:
-        raise ValueError(f"no full dump recorded under {base}")
-    return as_instants(spark.read.parquet(f"{base.rstrip('/')}/snapshots/{full['dump_id']}"))
+    Loading a dump again gives another folder with the same rows, and the
+    increments applied to it stay.  A load that stopped midway left no ledger
+    row, and readers never see it.
+    """
+    folder = f"{base.rstrip('/')}/snapshots/{dump_id}/{new_run_id()}"
+    with_partitions(dump).write.partitionBy("year", "month").parquet(folder)
+    _record(spark.createDataFrame([(dump_id, "full", dump_id, folder)], "dump_id string, dump_type string, full_dump string, folder string"), base)
+    return folder
 
 
 def append_incremental_dumps(spark: SparkSession, base: str, increments: DataFrame, id_col: str = "dump_id") -> list[str]:
-    """Append each incremental dump of ``increments`` (rows tagged with their
-    dump id in ``id_col``) that is not yet in the ledger, exactly once.
-
-    All new dumps are written in one job, one partition folder per dump, with
-    dynamic partition overwrite; their ledger rows are appended only after
-    the data write succeeds.  A stop in between leaves rows without ledger
-    entries, which readers ignore, and a rerun rewrites those same folders, so
-    nothing is applied twice.  Returns the ids applied, in order.
+    """Apply the incremental dumps that follow the current full dump, each once.
+
+    ``increments`` holds rows of any number of dumps, tagged with their id in
+    ``id_col``.  Ids sort by time; dumps that aren't newer than the full dump
+    are refused, since it holds their rows already, and so are dumps in the
+    ledger.  One job writes the rest to a new folder, and the ledger rows that
+    name it follow only then: after a stop in between, a
+    rerun writes them anew and readers ignore the first attempt.  Returns the
+    ids applied, in order.
     """
     ledger = read_ledger(spark, base)
-    full = ledger.where(F.col("dump_type") == "full").orderBy(F.col("imported_at").desc()).first()
+    full = newest_full_dump(ledger)
     if full is None:
         raise ValueError(f"no full dump recorded under {base}")
-    done = ledger.where(F.col("dump_type") == "incremental").select(F.col("dump_id").alias(id_col))
-    fresh = increments.join(F.broadcast(done.distinct()), id_col, "left_anti")
-    ids = [r[id_col] for r in fresh.select(id_col).distinct().orderBy(id_col).collect()]
+    done = ledger.where((F.col("dump_type") == "incremental") & (F.col("full_dump") == full[0])).select("dump_id")
+    fresh = increments.withColumn("dump_id", F.col(id_col).cast("string")).where(F.col("dump_id") > full[0]).join(done, "dump_id", "left_anti")
+    ids = [r["dump_id"] for r in fresh.select("dump_id").distinct().orderBy("dump_id").collect()]
     if not ids:
         return []
-    typed = fresh.select(
-        F.col(id_col).cast("string").alias("increment"),
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTEN_SCHEMA.fields],
-    )
-    snapshot = f"{base.rstrip('/')}/snapshots/{full['dump_id']}"
-    with_partitions_keep(typed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("increment", "year", "month").parquet(
-        f"{snapshot}/_increments"
-    )
-    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    rows = spark.createDataFrame([(str(i), "incremental", now) for i in ids], "dump_id string, dump_type string, imported_at string")
-    rows.withColumn("imported_at", F.col("imported_at").cast("timestamp")).coalesce(1).write.mode("append").parquet(
-        f"{base.rstrip('/')}/ledger"
-    )
-    return [str(i) for i in ids]
+    folder = f"{base.rstrip('/')}/increments/{full[0]}/{new_run_id()}"
+    with_partitions(fresh).write.partitionBy("year", "month").parquet(folder)
+    _record(spark.createDataFrame([(i, "incremental", full[0], folder) for i in ids], "dump_id string, dump_type string, full_dump string, folder string"), base)
+    return ids
 
 
-def with_partitions_keep(df: DataFrame) -> DataFrame:
-    """``with_partitions`` that keeps an ``increment`` tag column."""
-    return df.select(
-        "increment",
-        *LISTEN_COLUMNS,
-        F.year("listened_at").cast("int").alias("year"),
-        F.month("listened_at").cast("int").alias("month"),
-    )
-
-
-def snapshot_with_increments(spark: SparkSession, base: str) -> DataFrame:
-    """The full snapshot plus the increments whose ledger rows exist."""
+def current_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The newest full dump with every increment applied to it, with ``year`` and ``month``."""
     ledger = read_ledger(spark, base)
-    full = ledger.where(F.col("dump_type") == "full").orderBy(F.col("imported_at").desc()).first()
-    snapshot = f"{base.rstrip('/')}/snapshots/{full['dump_id']}"
-    main = as_instants(spark.read.parquet(snapshot)).select(*LISTEN_COLUMNS, "year", "month")
-    done = ledger.where(F.col("dump_type") == "incremental").select(F.col("dump_id").alias("increment"))
-    try:
-        inc = as_instants(spark.read.parquet(f"{snapshot}/_increments"))
-    except Exception:
-        return main
-    inc = inc.join(F.broadcast(done.distinct()), "increment", "left_semi").select(*LISTEN_COLUMNS, "year", "month")
-    return main.unionByName(inc)
+    full = newest_full_dump(ledger)
+    if full is None:
+        raise ValueError(f"no full dump recorded under {base}")
+    applied = ledger.where((F.col("dump_type") == "incremental") & (F.col("full_dump") == full[0]))
+    folders = [full[1], *sorted(r["folder"] for r in applied.select("folder").distinct().collect())]
+    parts = [as_instants(spark.read.parquet(f)).select(*LISTEN_COLUMNS, "year", "month") for f in folders]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------------------

@@ -1,14 +1,14 @@
 """Exports: listen dumps (full and incremental), personal archives, daily
 feedback files and the published mapping dataset.
 
-Each export is a DataFrame builder plus a writer; writers lay files out with
-``partitionBy`` so every executor writes its own part files in parallel, and
-nothing passes through the Spark driver.
+Each export is a DataFrame builder plus a publisher, which writes a new run
+below a folder, lists it in the ledger there, and returns the rows read back.
+Executors write their own part files in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.columns import ts_lit
@@ -16,6 +16,8 @@ from playtrail.functions.ranking import group_row_number
 from playtrail.sources import sinks
 from playtrail.sources.tables import LISTEN_COLUMNS
 
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def _with_user_names(listens: DataFrame, users: DataFrame) -> DataFrame:
     names = users.select("user_id", "user_name")
@@ -34,16 +36,26 @@ def incremental_listen_dump(listens: DataFrame, users: DataFrame, start, end) ->
     )
 
 
-def write_listen_dump(dump: DataFrame, dest: str) -> None:
-    """JSON lines in one folder per year and month of event time, plus a Parquet copy."""
-    laid = dump.withColumn("year", F.year("listened_at")).withColumn("month", F.month("listened_at"))
-    laid.write.mode("overwrite").partitionBy("year", "month").json(f"{dest.rstrip('/')}/json")
-    dump.write.mode("overwrite").parquet(f"{dest.rstrip('/')}/parquet")
+def _monthly(rows: DataFrame, time: str) -> DataFrame:
+    """Rows gathered by month for writing: one file a month, or several where a month is large."""
+    return rows.withColumns({"year": F.year(time), "month": F.month(time)}).hint("rebalance", "year", "month")
+
+
+def _read_json(like: DataFrame, path: str) -> DataFrame:
+    """JSON lines written by this module, with the columns of ``like``."""
+    return like.sparkSession.read.schema(like.schema).option("timestampFormat", JSON_TIME).json(path).select(*like.columns)
 
 
-def write_incremental_dump(spark: SparkSession, dump: DataFrame, dest: str, start, end) -> None:
-    write_listen_dump(dump, dest)
-    sinks.mark_complete(spark, dest, f"{start}..{end}", ["incremental"])
+def publish_listen_dump(dump: DataFrame, base: str, interval: str = "all") -> DataFrame:
+    """JSON lines in a folder for each year and month of event time, and a Parquet copy.
+
+    The ledger row of the run names the ``interval`` that it covers.
+    """
+    run_id = sinks.new_run_id()
+    rows = sinks.stored(dump, f"{base}/parquet", run_id)
+    sinks.write_run(_monthly(rows, "listened_at"), f"{base}/json", run_id, ["year", "month"], "json", timestampFormat=JSON_TIME)
+    sinks.mark_complete(dump.sparkSession, base, run_id, [interval])
+    return rows
 
 
 # Remaining columns that order listens agreeing on time, text id and ingest time.
@@ -74,9 +86,16 @@ def user_listen_archive(listens: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def write_user_archives(archive: DataFrame, dest: str) -> None:
-    """One JSON-lines archive folder per user."""
-    archive.write.mode("overwrite").partitionBy("user_id").json(dest)
+def publish_user_archives(archive: DataFrame, base: str) -> DataFrame:
+    """One folder of JSON lines for each user, newest listen first.
+
+    An archive is one file, or several in order where a user has very many listens.
+    """
+    run_id = sinks.new_run_id()
+    ordered = archive.repartitionByRange("user_id", "pos").sortWithinPartitions("user_id", "pos")
+    path = sinks.write_run(ordered, base, run_id, ["user_id"], "json", timestampFormat=JSON_TIME)
+    sinks.mark_complete(archive.sparkSession, base, run_id)
+    return _read_json(archive, path)
 
 
 def feedback_export(current: DataFrame, users: DataFrame) -> DataFrame:
@@ -86,11 +105,14 @@ def feedback_export(current: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def write_feedback_export(rows: DataFrame, dest: str) -> None:
-    laid = rows.withColumn("year", F.year("day")).withColumn("month", F.month("day")).withColumn(
-        "dom", F.dayofmonth("day")
-    )
-    laid.write.mode("overwrite").partitionBy("year", "month", "dom").json(dest)
+def publish_feedback(rows: DataFrame, base: str) -> DataFrame:
+    """JSON lines in a folder for each year, month and day of the change."""
+    run_id = sinks.new_run_id()
+    laid = rows.withColumns({"year": F.year("day"), "month": F.month("day"), "day_of_month": F.dayofmonth("day")})
+    laid = laid.hint("rebalance", "year", "month", "day_of_month")
+    path = sinks.write_run(laid, base, run_id, ["year", "month", "day_of_month"], "json", timestampFormat=JSON_TIME)
+    sinks.mark_complete(rows.sparkSession, base, run_id)
+    return _read_json(rows, path)
 
 
 def mapping_dataset(auto_mapping: DataFrame, recordings: DataFrame) -> DataFrame:
@@ -103,18 +125,18 @@ def mapping_dataset(auto_mapping: DataFrame, recordings: DataFrame) -> DataFrame
     )
 
 
-def write_dataset(spark: SparkSession, df: DataFrame, base: str) -> str:
+def publish_dataset(df: DataFrame, base: str) -> DataFrame:
     """Publish a dataset as Parquet, JSON lines and CSV with a header (arrays
     comma-joined) under a new run, replacing the previous one for readers."""
     run_id = sinks.new_run_id()
-    sinks.write_run(df, f"{base}/parquet", run_id)
-    sinks.write_run(df, f"{base}/json", run_id, fmt="json")
-    flat = df.select(
+    rows = sinks.stored(df, f"{base}/parquet", run_id)
+    sinks.write_run(rows, f"{base}/json", run_id, fmt="json")
+    flat = rows.select(
         *[
             F.array_join(F.col(f.name), ",").alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
             for f in df.schema.fields
         ]
     )
     sinks.write_run(flat, f"{base}/csv", run_id, fmt="csv", header="true")
-    sinks.mark_complete(spark, base, run_id)
-    return run_id
+    sinks.mark_complete(df.sparkSession, base, run_id)
+    return rows

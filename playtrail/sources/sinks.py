@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 
 def new_run_id() -> str:
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def write_run(
@@ -44,6 +44,17 @@ def stored(df: DataFrame, base: str, run_id: str, partition_by: Sequence[str] =
     return df.sparkSession.read.parquet(write_run(df, base, run_id, partition_by))
 
 
+def published(df: DataFrame, base: str, partition_by: Sequence[str] = (), parts: Sequence[str] = ("all",)) -> DataFrame:
+    """Replace the stored result under ``base`` by ``df`` and return it read back, columns in order.
+
+    Readers keep the previous run until the ledger lists the new one.
+    """
+    run_id = new_run_id()
+    kept = stored(df, base, run_id, partition_by)
+    mark_complete(df.sparkSession, base, run_id, parts)
+    return kept.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+
+
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at a path, or None where nothing has been written yet.
 
@@ -59,11 +70,7 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 def mark_complete(spark: SparkSession, base: str, run_id: str, parts: Sequence[str] = ("all",)) -> None:
     """Append one ledger row per finished part (for example per period) of a run."""
-    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    rows = [(run_id, p, now) for p in parts]
-    ledger = spark.createDataFrame(rows, "run_id string, part string, completed_at string").withColumn(
-        "completed_at", F.col("completed_at").cast("timestamp")
-    )
+    ledger = spark.createDataFrame([(run_id, p) for p in parts], "run_id string, part string").withColumn("completed_at", F.current_timestamp())
     ledger.coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/ledger")
 
 

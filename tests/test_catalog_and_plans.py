@@ -8,6 +8,7 @@ from playtrail.operators import catalog as catalog_ops
 from playtrail.operators.catalog import FORMAT_ORDER, VARIOUS_ARTISTS, type_pair_order
 from playtrail.plans import catalog, charts, listen_log, popularity, sessions, social, stats_jobs, year
 from playtrail.sources.tables import Tables
+from playtrail.sources import sinks
 
 
 def test_rank_releases_matches_python_sort(spark, small_dir):
@@ -63,7 +64,9 @@ def test_text_key_ignores_case_punctuation_and_accents(spark):
         social.timeline,
     ],
 )
-def test_plans_have_no_cartesian_or_row_udf(spark, small_dir, job):
+def test_plans_have_no_cartesian_or_row_udf(spark, small_dir, job, monkeypatch):
+    # The plan of interest is the one that a job writes, not that of reading its result back.
+    monkeypatch.setattr(sinks, "published", lambda df, *_: df)
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, f"{job.__name__} plans {bad}"
