@@ -4,8 +4,12 @@ Every distinct shingle set gets 64 minhash values.  Sixteen sorted orders each
 start at another of them; in a sorted order the sets next to each other share
 the longest prefixes, so the depth at which two sets meet adapts to how
 crowded their region is.  Neighbours that share at least three values are
-candidates.  Sets with a similarity of 0.75 share the first three values of
-some order with a probability above 0.9998.
+candidates, and confirmed ones merge most groups of copies at little cost.
+
+What neighbours leave apart is then searched in full: all sets that share the
+first three values of an order meet in tiles of bounded size, unless they are
+joined already.  Sets with a similarity of 0.75 share the first three values of
+some order with a probability above 0.9998, however crowded their region is.
 """
 
 from __future__ import annotations
@@ -14,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.components import connected_components
+from playtrail.llm.components import connected_components, least_reachable
 from playtrail.llm.words import byte_texts, mix, saved, shingles, small_batches
 
 HASHES = 64
@@ -26,6 +30,10 @@ STEP = HASHES // ORDERS
 DEPTH = 8
 LEAST_SHARED = 3
 NEIGHBOURS = 8
+TILE_ROWS = 2048
+TILE_SHINGLES = 1 << 20
+STRIP = 64
+TILE = ["key", "i", "j"]
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -80,6 +88,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = tuple(x[-NEIGHBOURS:] for x in rows)
 
 
+def sketch() -> Column:
+    """The last byte of every minhash value."""
+    return F.concat(*[F.substring("signature", 4 * k + 4, 1) for k in range(HASHES)])
+
+
 def candidate_pairs(sets: DataFrame) -> DataFrame:
     """Pairs (``a`` < ``b``) of documents that are neighbours in some order, and how alike they look.
 
@@ -87,8 +100,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     sort key, so a crowd of equal signatures still spreads over partitions.
     """
     signed = sets.withColumn("round", F.concat("signature", F.substring("signature", 1, 4 * DEPTH)))
-    sketch = F.concat(*[F.substring("signature", 4 * k + 4, 1) for k in range(HASHES)])
-    labels = signed.withColumn("sketch", sketch).select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"), "*")
+    labels = signed.withColumn("sketch", sketch()).select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"), "*")
     rows = labels.select("order", F.expr(f"substring(round, {4 * STEP} * order + 1, {4 * DEPTH})").alias("label"), "doc_id", "n_shingles", "sketch")
     runs = rows.repartitionByRange("order", "label", "doc_id").sortWithinPartitions("order", "label", "doc_id")
     return runs.mapInArrow(_neighbours, "a long, b long, alike int").groupBy("a", "b").agg(F.max("alike").alias("alike"))
@@ -118,6 +130,98 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return whole.mapInArrow(_linked, "a long, b long")
 
 
+def whole_sets(texts: DataFrame, sets: DataFrame, some: DataFrame) -> DataFrame:
+    """The shingles (``hashes``) of those sets whose ``doc_id`` is in ``some``."""
+    needed = some.join(sets.select("doc_id", "set_key"), "doc_id")
+    found = texts.join(some, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, set_key long, hashes binary")
+    return saved(found.join(needed, ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id"]))
+
+
+def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the two blocks that a tile compares; they are the same for a block with itself."""
+    side = table.column("side").to_numpy()
+    if table.column("i")[0] == table.column("j")[0]:
+        return (np.arange(len(side)),) * 2
+    return np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+
+
+def _promising(table: pa.Table) -> pa.Table:
+    """The rows of one tile that may be similar to a row of another component.
+
+    A pair counts only in the first order where it meets.
+    """
+    root, n = (table.column(c).to_numpy() for c in ("root", "n_shingles"))
+    keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(-1, ORDERS)[:, : (table.column("key")[0].as_py() + (1 << 31)) >> 32]
+    look = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
+    left, right = _sides(table)
+    hit = np.zeros(len(n), bool)
+    for start in range(0, len(left), STRIP):
+        some = left[start : start + STRIP, None]
+        a, b = np.nonzero((root[some] != root[right]) & (100 * np.minimum(n[some], n[right]) >= 75 * np.maximum(n[some], n[right])))
+        a, b = some[a, 0], right[b]
+        alike = (look[a] == look[b]).sum(axis=1) >= HASHES // 2
+        a, b = a[alike], b[alike]
+        new = ~(keys[a] == keys[b]).any(axis=1)
+        hit[a[new]] = hit[b[new]] = True
+    return table.select([*TILE, "side", "doc_id"]).filter(pa.array(hit))
+
+
+def _tile_links(table: pa.Table) -> pa.Table:
+    """Links between the two blocks of one tile, from whole shingle sets, thinned to one for each row."""
+    doc = table.column("doc_id").to_numpy()
+    found = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes").combine_chunks()]
+    n = np.array([len(x) for x in found])
+    left, right = _sides(table)
+    held, at = np.unique(np.concatenate([found[k] for k in right] or [np.empty(0, np.uint64)]), return_inverse=True)
+    owners = np.repeat(right, n[right])[np.argsort(at, kind="stable")]
+    ends = np.cumsum(np.bincount(at, minlength=len(held)))
+    node, root = np.empty(0, np.int64), np.empty(0, np.int64)
+    for k in left if len(held) else ():
+        place = np.minimum(np.searchsorted(held, found[k]), len(held) - 1)
+        place = place[held[place] == found[k]]
+        first = np.where(place > 0, ends[place - 1], 0)
+        size = ends[place] - first
+        shared = np.bincount(owners[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())], minlength=len(doc))
+        near = np.flatnonzero((100 * shared >= 75 * (n[k] + n - shared)) & (np.arange(len(doc)) != k))
+        if len(near):
+            node, root = least_reachable(np.concatenate([node, np.full(len(near), doc[k])]), np.concatenate([root, doc[near]]))
+    return pa.table({"a": node, "b": root})
+
+
+def crowded_links(texts: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join what ``roots`` leaves apart, among all sets that share a prefix.
+
+    The sets of a prefix are dealt into blocks, and each tile compares two of
+    them.  Sets of the prefix's largest component lie in blocks of their own,
+    which are never compared with each other.  Signatures first tell which rows
+    of a tile matter; only those come back with their shingles.
+    """
+    keys = F.array(*[F.hash(F.substring("signature", 4 * STEP * k + 1, 4 * LEAST_SHARED)) for k in range(ORDERS)])
+    looks = sets.select("doc_id", "n_shingles", keys.alias("keys"), sketch().alias("sketch"))
+    known = saved(looks.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    places = known.select("doc_id", "root", F.posexplode("keys").alias("order", "hash")).select("doc_id", "root", F.expr("shiftleft(cast(order as long), 32) + hash").alias("key"))
+    mixed = places.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("key")
+    members = saved(places.select("key", "doc_id").join(mixed, "key", "left_semi").join(known.select("doc_id", "root", "n_shingles"), "doc_id"))
+    parts = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    blocks = lambda n, size: F.greatest(F.ceil(n / TILE_ROWS), F.ceil(size / TILE_SHINGLES)).cast("int")
+    crowds = parts.groupBy("key").agg(
+        F.max(F.struct("n", "size", "root")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")
+    ).select(
+        "key", F.col("main.root").alias("main"), blocks(F.col("main.n"), F.col("main.size")).alias("inner"),
+        blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("outer"),
+    )
+    dealt = members.join(crowds, "key").withColumn("inside", F.col("root") == F.col("main")).withColumn(
+        "own", F.expr("cast(if(inside, outer + pmod(xxhash64(doc_id), inner), pmod(xxhash64(doc_id), outer)) as int)")
+    )
+    tiles = dealt.select("key", "doc_id", "own", F.explode(F.expr("sequence(0, if(inside, outer, outer + inner) - 1)")).alias("other")).select(
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"), "doc_id"
+    )
+    full = tiles.join(known, "doc_id")
+    some = saved(full.groupBy(*TILE).applyInArrow(_promising, "key long, i int, j int, side int, doc_id long"))
+    shingled = some.join(whole_sets(texts, sets, some.select("doc_id").distinct()).select("doc_id", "hashes"), "doc_id")
+    return saved(shingled.groupBy(*TILE).applyInArrow(_tile_links, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -130,15 +234,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal sets are first merged, so copies cost nothing.  Of the candidates,
     each document's most similar one is confirmed first; the rest only matter
     where they would join two components, and only those are confirmed then.
+    A last search covers the sets that neighbours alone did not bring together.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = saved(texts.mapInArrow(_signed, "doc_id long, n_shingles long, set_key long, signature binary"))
     sets = signed.where("n_shingles > 0").groupBy("set_key", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id")).dropna(subset=["doc_id"])
+    sets = saved(sets)
     pairs = saved(candidate_pairs(sets))
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = ends.join(sets.select("doc_id", "set_key"), "doc_id")
-    found = texts.join(ends, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, set_key long, hashes binary")
-    full = saved(found.join(needed, ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id"]))
+    full = whole_sets(texts, sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a"))
     first = saved(confirmed(best, full))
@@ -151,6 +254,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     links = first.unionByName(confirmed(open_pairs, full)).unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
     roots = connected_components(links, "a", "b")
+    apart = crowded_links(texts, sets, roots)
+    roots = connected_components(apart.unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))), "a", "b")
 
     merged = sets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_key", "n_shingles", F.coalesce("root", "doc_id").alias("component"))
     return (

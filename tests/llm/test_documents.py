@@ -66,6 +66,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_near_duplicates_in_a_crowd_of_edited_copies(spark, monkeypatch):
+    # Made-up texts: every variant is 0.77 similar to the original and about 0.6 to the others.
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 100)
+    rng = random.Random(5)
+    original = [f"w{k}" for k in range(604)]
+    texts = [" ".join(original)]
+    for v in range(400):
+        copy = list(original)
+        for at in rng.sample(range(1, 120), 15):
+            copy[at * 5] = f"v{v}"
+        texts.append(" ".join(copy))
+    first = shingle_set(texts[0])
+    assert all(100 * len(first & s) >= 75 * len(first | s) for s in map(shingle_set, texts))
+    got = near_duplicates.near_duplicates(frame(spark, texts)).collect()
+    assert {r.component_id for r in got} == {0}
+    assert [r.doc_id for r in got if r.kept] == [0]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(frame(spark, ["a"]).limit(0)).count() == 0
     rows = near_duplicates.near_duplicates(spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "a b"), (3, "a b")], "doc_id long, text string")).collect()
