@@ -13,21 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.llm import jobs, mixing, near_duplicates as near, private_data, quality
+from playtrail.llm.words import saved
 from playtrail.session import checkpoint_dir
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The same rows with a number of their own in ``__row``, since ids may be null or repeat."""
+    return saved(docs.withColumn("__row", F.monotonically_increasing_id()))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; labels of a quarter of the ids are never read."""
+    """Documents that the quality classifier accepts; labels of a quarter of the ids are never read.
+
+    Every row is judged by its own text, whether its id is null, repeated or unique.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     learn = F.crc32(F.col("doc_id").cast("string")) % 4 != 2
-    good = quality.score_quality(docs, labels, learn).where(F.col("score") >= jobs.QUALITY_THRESHOLD)
-    return docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    rows = numbered(docs)
+    good = quality.score_quality(rows, labels, learn, row_col="__row").where(F.col("score") >= jobs.QUALITY_THRESHOLD)
+    return rows.join(good, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near duplicates: the one with the least id."""
-    first = near.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of every group of near duplicates: one with the least id, or without an id if none has one."""
+    rows = numbered(docs)
+    groups = near.near_duplicates(rows, "__row").select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = rows.select("doc_id", "__row").join(groups, "__row").groupBy("component_id").agg(F.min_by("__row", order).alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

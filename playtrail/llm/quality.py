@@ -58,16 +58,16 @@ def statistics(text: bytes | None) -> list[float]:
     ]
 
 
-def with_statistics(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id`` and the array ``x`` of statistics for every row."""
+def with_statistics(docs: DataFrame, id_col: str, text_col: str, row_col: str) -> DataFrame:
+    """``id``, the array ``x`` of statistics and ``row`` for every row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = [statistics(t) for t in byte_texts(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], names=["id", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64())), batch.column(2)], names=["id", "x", "row"])
 
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return slim.mapInArrow(measure, f"id {slim.schema['id'].dataType.simpleString()}, x array<double>")
+    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(row_col).alias("row"))
+    return slim.mapInArrow(measure, f"id {slim.schema['id'].dataType.simpleString()}, x array<double>, row {slim.schema['row'].dataType.simpleString()}")
 
 
 @dataclass
@@ -161,21 +161,24 @@ def fit(rows: DataFrame, seed: int = 7) -> QualityModel:
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """``doc_id`` and ``score`` from 0 to 1 for every row of ``docs``; higher means label 1 is likelier.
 
     Labels are only read for documents that ``learn``, a condition on the id
     column, selects; a fifth of those shapes the calibration.  Scores depend
     on the text alone.  A null or empty text has all statistics at 0 and is
     scored by them.  Null labels are left out and repeated rows count each.
+    ``row_col`` names a column to return in place of the id, for ids that are
+    null or repeat.
     """
-    measured = saved(with_statistics(docs, id_col, text_col))
+    row_col = row_col or id_col
+    measured = saved(with_statistics(docs, id_col, text_col, row_col))
     known = labels.where(F.col(label_col).isin(0, 1)).where(learn).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     rows = saved(measured.join(known, "id").withColumn("calibrate", F.pmod(F.xxhash64("id"), F.lit(5)) == 0))
     model = docs.sparkSession.sparkContext.broadcast(fit(rows))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(_matrix(batch.column(1))))], names=["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(model.value.score(_matrix(batch.column(1))))], names=["row", "score"])
 
-    return measured.mapInArrow(score, f"id {measured.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+    return measured.mapInArrow(score, f"row {measured.schema['row'].dataType.simpleString()}, score double").withColumnRenamed("row", row_col)

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playtrail.llm import mixing, near_duplicates, private_data, quality, sharding, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -90,6 +91,19 @@ def test_near_duplicates_of_nothing(spark):
     assert sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in rows) == [(-1, -1, True), (-1, -1, True), (3, 3, True), (3, 3, True)]
 
 
+def test_pipeline_filters_rows_with_null_and_repeated_ids(spark, scratch_dir, monkeypatch):
+    # Made-up rows: a null id, a null id that copies an id's text, and an id that repeats with its text and with another.
+    rows = [(None, "a b c"), (None, "d e f"), (4, "d e f"), (4, "d e f"), (4, "g h i"), (2, "d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c"), (2, "d e f"), (4, "g h i")]
+
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline.jobs, "QUALITY_THRESHOLD", 0.5)
+    good = corpus_pipeline.keep_good(spark, docs, scratch_dir).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in good) == sorted((k or 0, t) for k, t in rows)
+
+
 # Made-up identifiers; the patterns are the standard forms as plain regular expressions.
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
