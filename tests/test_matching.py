@@ -62,3 +62,14 @@ def test_typos_in_artist_and_title(spark):
     docs = spark.createDataFrame([("r1", "x", 1, "silver harbour", "morning letters", "x", "", ""), ("r2", "x", 2, "silver harbour", "evening letters", "x", "", "")], doc)
     texts = spark.createDataFrame([("t1", "Mornng Letters", "Silver Harbor", None), ("t2", "Noon", "Gold", None)], "recording_msid string, recording string, artist_credit string, release string")
     assert [tuple(r) for r in matching.match_fuzzy(texts, docs).collect()] == [("t1", "r1", "x", "high_quality")]
+
+
+def test_typos_in_short_artist_and_title(spark):
+    # Made-up misspellings, each with one typo in the artist and one in the title.
+    docs = spark.createDataFrame(
+        [("m1", "r1", 1, "adele", "hello", "25", "", "")],
+        "recording_mbid string, release_mbid string, rank int, h_ac string, h_r string, h_rel string, h_ac_d string, h_r_d string",
+    )
+    asked = [("Adale", "Helo"), ("Adle", "Hellio"), ("dAele", "Heklo"), ("Adxele", "hllo")]
+    texts = spark.createDataFrame([(f"t{k}", r, a, None) for k, (a, r) in enumerate(asked)], "recording_msid string, recording string, artist_credit string, release string")
+    assert {r.recording_msid for r in matching.match_fuzzy(texts, docs).collect()} == {"t0", "t1", "t2", "t3"}
