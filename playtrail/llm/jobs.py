@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.llm import mixing, near_duplicates as near, pieces, private_data, quality, sharding, subword_model, token_counts, top_products, vector_duplicates
+from playtrail.llm import hard_negatives, mixing, near_duplicates as near, pieces, private_data, quality, repeated_lines, sharding, subword_model, token_counts, top_products, vector_duplicates
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -115,3 +115,20 @@ def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     whole = vectors.where(finite).select("vec_id", F.expr("transform(embedding, x -> floor(256 * cast(x as double)))").alias("vector"))
     return top_products.top_products(whole, "vec_id % 50 = 0", 5)
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector, by integer inner product.
+
+    Components become floor(256 * x).  Vectors with a null or a value that
+    isn't finite take no part.
+    """
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    whole = vectors.where(finite).select("vec_id", "label", F.expr("transform(embedding, x -> floor(256 * cast(x as double)))").alias("vector"))
+    return hard_negatives.hard_negatives(whole, "vec_id % 100 = 0")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines before and after the removal of those that repeat across documents, with a digest of the rest."""
+    left = repeated_lines.without_repeated_lines(_documents(spark, data_dir))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
