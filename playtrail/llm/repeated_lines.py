@@ -171,5 +171,6 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     empty.  Other columns are left out.
     """
     kept = kept_lines(docs, id_col, text_col)
-    joined = _texts(docs, id_col, text_col).join(kept, ["doc_id", "text_key"], "left").select("doc_id", "text", "kept")
+    # Bitmaps grow with the documents, so the join is never planned as a broadcast.
+    joined = _texts(docs, id_col, text_col).join(kept.hint("merge"), ["doc_id", "text_key"], "left").select("doc_id", "text", "kept")
     return joined.mapInArrow(_applied, "doc_id long, n_lines long, n_dropped long, text string")
