@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.words import saved
+from playtrail.llm.workspace import Workspace
 
 
 def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +45,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     a node's larger neighbours to its least neighbour, then its smaller ones.
     The number of passes grows with the logarithm of the longest chain.
     """
-    edges = saved(links.select(F.col(a).cast("long").alias("node"), F.col(b).cast("long").alias("root")).dropna().mapInArrow(_thinned, "node long, root long"))
+    work = Workspace(links.sparkSession)
+    edges = work.keep(links.select(F.col(a).cast("long").alias("node"), F.col(b).cast("long").alias("root")).dropna().mapInArrow(_thinned, "node long, root long"))
     while True:
         odd = edges.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
         on = edges.select(F.col("root").alias("node")).join(edges.select("node"), "node", "left_semi")
@@ -56,4 +57,6 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         larger = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
         smaller = larger.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root")).where("node != root")
-        edges = saved(smaller.unionByName(least.select("node", F.col("least").alias("root"))).distinct().mapInArrow(_thinned, "node long, root long"))
+        before = edges
+        edges = work.keep(smaller.unionByName(least.select("node", F.col("least").alias("root"))).distinct().mapInArrow(_thinned, "node long, root long"))
+        work.drop(before)

@@ -6,10 +6,12 @@ the longest prefixes, so the depth at which two sets meet adapts to how
 crowded their region is.  Neighbours that share at least three values are
 candidates, and confirmed ones merge most groups of copies at little cost.
 
-What neighbours leave apart is then searched in full: all sets that share the
-first three values of an order meet in tiles of bounded size, unless they are
-joined already.  Sets with a similarity of 0.75 share the first three values of
-some order with a probability above 0.9998, however crowded their region is.
+What neighbours leave apart is then searched in full.  Sets that share the
+first three values of an order, look alike and aren't joined yet belong to one
+region; sets with a similarity of 0.75 do so with a probability above 0.9998,
+however crowded their surroundings are.  All sets of a region meet in tiles of
+bounded size, where those that share no rare shingle are passed over: a passage
+that thousands of documents quote leads to no comparison by itself.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.components import connected_components, least_reachable
-from playtrail.llm.words import byte_texts, mix, saved, shingles, small_batches
+from playtrail.llm.words import byte_texts, mix, shingles, small_batches
+from playtrail.llm.workspace import Workspace
 
 HASHES = 64
 ORDERS = 16
@@ -30,8 +33,8 @@ STEP = HASHES // ORDERS
 DEPTH = 8
 LEAST_SHARED = 3
 NEIGHBOURS = 8
-TILE_ROWS = 2048
-TILE_SHINGLES = 1 << 20
+TILE_ROWS = 4096
+TILE_SHINGLES = 1 << 21
 STRIP = 64
 TILE = ["key", "i", "j"]
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -134,7 +137,30 @@ def whole_sets(texts: DataFrame, sets: DataFrame, some: DataFrame) -> DataFrame:
     """The shingles (``hashes``) of those sets whose ``doc_id`` is in ``some``."""
     needed = some.join(sets.select("doc_id", "set_key"), "doc_id")
     found = texts.join(some, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, set_key long, hashes binary")
-    return saved(found.join(needed, ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id"]))
+    return found.join(needed, ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id"])
+
+
+def tiles(members: DataFrame) -> DataFrame:
+    """Deals the sets of every ``key`` into blocks, and copies them to the tiles that compare two blocks.
+
+    ``members`` has ``key``, ``doc_id``, ``root`` and ``size``.  The sets of a
+    key's largest component lie in blocks of their own, which are never
+    compared with each other.  ``side`` tells the two blocks of a tile apart.
+    """
+    parts = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    blocks = lambda n, size: F.greatest(F.ceil(n / TILE_ROWS), F.ceil(size / TILE_SHINGLES)).cast("int")
+    crowds = parts.groupBy("key").agg(
+        F.max(F.struct("n", "size", "root")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")
+    ).where("n > main.n").select(
+        "key", F.col("main.root").alias("main"), blocks(F.col("main.n"), F.col("main.size")).alias("inner"),
+        blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("outer"),
+    )
+    dealt = members.join(crowds, "key").withColumn("inside", F.col("root") == F.col("main")).withColumn(
+        "own", F.expr("cast(if(inside, outer + pmod(xxhash64(doc_id), inner), pmod(xxhash64(doc_id), outer)) as int)")
+    )
+    return dealt.select("key", "doc_id", "root", "own", F.explode(F.expr("sequence(0, if(inside, outer, outer + inner) - 1)")).alias("other")).select(
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"), "doc_id", "root"
+    )
 
 
 def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -145,81 +171,95 @@ def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(side == 0), np.flatnonzero(side == 1)
 
 
-def _promising(table: pa.Table) -> pa.Table:
-    """The rows of one tile that may be similar to a row of another component.
-
-    A pair counts only in the first order where it meets.
-    """
-    root, n = (table.column(c).to_numpy() for c in ("root", "n_shingles"))
-    keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(-1, ORDERS)[:, : (table.column("key")[0].as_py() + (1 << 31)) >> 32]
+def _alike(table: pa.Table) -> pa.Table:
+    """Pairs of one tile that look similar but lie in different components, thinned to one for each row."""
+    doc, root, n = (table.column(c).to_numpy() for c in ("doc_id", "root", "n_shingles"))
     look = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
     left, right = _sides(table)
-    hit = np.zeros(len(n), bool)
+    node, least = np.empty(0, np.int64), np.empty(0, np.int64)
     for start in range(0, len(left), STRIP):
         some = left[start : start + STRIP, None]
         a, b = np.nonzero((root[some] != root[right]) & (100 * np.minimum(n[some], n[right]) >= 75 * np.maximum(n[some], n[right])))
         a, b = some[a, 0], right[b]
         alike = (look[a] == look[b]).sum(axis=1) >= HASHES // 2
-        a, b = a[alike], b[alike]
-        new = ~(keys[a] == keys[b]).any(axis=1)
-        hit[a[new]] = hit[b[new]] = True
-    return table.select([*TILE, "side", "doc_id"]).filter(pa.array(hit))
+        if alike.any():
+            node, least = least_reachable(np.concatenate([node, doc[a[alike]]]), np.concatenate([least, doc[b[alike]]]))
+    return pa.table({"a": node, "b": least})
+
+
+def _may_link(row: np.ndarray, at: np.ndarray, n: np.ndarray, root: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which rows may be linked to a row of ``right`` in another component.
+
+    ``row`` and ``at`` list the shingles of every row, as numbers.  With each
+    row's shingles in one common order, rarest first, a linked pair shares one
+    among the first seventh of the smaller set and the first quarter of the
+    larger one.
+    """
+    order = np.lexsort((at, np.bincount(at)[at], row))
+    row, at = row[order], at[order]
+    place = np.arange(len(row)) - (np.cumsum(n) - n)[row]
+    first = {"smaller": place <= n[row] - -(-6 * n[row] // 7), "larger": place <= n[row] - -(-3 * n[row] // 4)}
+    theirs, hit = np.isin(row, right), np.zeros(len(n), bool)
+    for own, other in (("smaller", "larger"), ("larger", "smaller")):
+        low, high = np.full(at.max() + 1, np.iinfo(np.int64).max), np.full(at.max() + 1, np.iinfo(np.int64).min)
+        there = theirs & first[other]
+        np.minimum.at(low, at[there], root[row[there]])
+        np.maximum.at(high, at[there], root[row[there]])
+        here = first[own] & (low[at] <= high[at]) & ((low[at] != root[row]) | (high[at] != root[row]))
+        hit[row[here]] = True
+    return hit
 
 
 def _tile_links(table: pa.Table) -> pa.Table:
-    """Links between the two blocks of one tile, from whole shingle sets, thinned to one for each row."""
-    doc = table.column("doc_id").to_numpy()
+    """Links of one tile between different components, from whole shingle sets, thinned to one for each row."""
+    doc, root = (table.column(c).to_numpy() for c in ("doc_id", "root"))
     found = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes").combine_chunks()]
     n = np.array([len(x) for x in found])
     left, right = _sides(table)
-    held, at = np.unique(np.concatenate([found[k] for k in right] or [np.empty(0, np.uint64)]), return_inverse=True)
-    owners = np.repeat(right, n[right])[np.argsort(at, kind="stable")]
-    ends = np.cumsum(np.bincount(at, minlength=len(held)))
-    node, root = np.empty(0, np.int64), np.empty(0, np.int64)
-    for k in left if len(held) else ():
-        place = np.minimum(np.searchsorted(held, found[k]), len(held) - 1)
-        place = place[held[place] == found[k]]
+    node, least = np.empty(0, np.int64), np.empty(0, np.int64)
+    row = np.repeat(np.arange(len(n)), n)
+    held, at = np.unique(np.concatenate(found), return_inverse=True)
+    open_rows = _may_link(row, at, n, root, right)
+    if left is right:
+        # Links of the largest component are found from their other ends.
+        roots, counts = np.unique(root, return_counts=True)
+        open_rows &= root != roots[np.argmax(counts)]
+    theirs = np.isin(row, right)
+    owners = row[theirs][np.argsort(at[theirs], kind="stable")]
+    ends = np.cumsum(np.bincount(at[theirs], minlength=len(held)))
+    starts = np.concatenate([[0], np.cumsum(n)])
+    for k in left[open_rows[left]]:
+        place = at[starts[k] : starts[k + 1]]
         first = np.where(place > 0, ends[place - 1], 0)
         size = ends[place] - first
         shared = np.bincount(owners[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())], minlength=len(doc))
-        near = np.flatnonzero((100 * shared >= 75 * (n[k] + n - shared)) & (np.arange(len(doc)) != k))
+        near = np.flatnonzero((100 * shared >= 75 * (n[k] + n - shared)) & (root != root[k]))
         if len(near):
-            node, root = least_reachable(np.concatenate([node, np.full(len(near), doc[k])]), np.concatenate([root, doc[near]]))
-    return pa.table({"a": node, "b": root})
+            node, least = least_reachable(np.concatenate([node, np.full(len(near), doc[k])]), np.concatenate([least, doc[near]]))
+    return pa.table({"a": node, "b": least})
 
 
-def crowded_links(texts: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that join what ``roots`` leaves apart, among all sets that share a prefix.
-
-    The sets of a prefix are dealt into blocks, and each tile compares two of
-    them.  Sets of the prefix's largest component lie in blocks of their own,
-    which are never compared with each other.  Signatures first tell which rows
-    of a tile matter; only those come back with their shingles.
-    """
+def crowded_links(texts: DataFrame, sets: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
+    """Links (``a``, ``b``) that join what ``roots`` leaves apart, among all sets that share a prefix."""
     keys = F.array(*[F.hash(F.substring("signature", 4 * STEP * k + 1, 4 * LEAST_SHARED)) for k in range(ORDERS)])
-    looks = sets.select("doc_id", "n_shingles", keys.alias("keys"), sketch().alias("sketch"))
-    known = saved(looks.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
-    places = known.select("doc_id", "root", F.posexplode("keys").alias("order", "hash")).select("doc_id", "root", F.expr("shiftleft(cast(order as long), 32) + hash").alias("key"))
-    mixed = places.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("key")
-    members = saved(places.select("key", "doc_id").join(mixed, "key", "left_semi").join(known.select("doc_id", "root", "n_shingles"), "doc_id"))
-    parts = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
-    blocks = lambda n, size: F.greatest(F.ceil(n / TILE_ROWS), F.ceil(size / TILE_SHINGLES)).cast("int")
-    crowds = parts.groupBy("key").agg(
-        F.max(F.struct("n", "size", "root")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")
-    ).select(
-        "key", F.col("main.root").alias("main"), blocks(F.col("main.n"), F.col("main.size")).alias("inner"),
-        blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("outer"),
-    )
-    dealt = members.join(crowds, "key").withColumn("inside", F.col("root") == F.col("main")).withColumn(
-        "own", F.expr("cast(if(inside, outer + pmod(xxhash64(doc_id), inner), pmod(xxhash64(doc_id), outer)) as int)")
-    )
-    tiles = dealt.select("key", "doc_id", "own", F.explode(F.expr("sequence(0, if(inside, outer, outer + inner) - 1)")).alias("other")).select(
-        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"), "doc_id"
+    component = F.coalesce("root", "doc_id").alias("root")
+    by_doc = roots.withColumnRenamed("node", "doc_id")
+    places = sets.select("doc_id", F.posexplode(keys).alias("order", "hash")).join(by_doc, "doc_id", "left").select(
+        F.expr("shiftleft(cast(order as long), 32) + hash").alias("key"), "doc_id", component, F.lit(0).alias("size")
     )
-    full = tiles.join(known, "doc_id")
-    some = saved(full.groupBy(*TILE).applyInArrow(_promising, "key long, i int, j int, side int, doc_id long"))
-    shingled = some.join(whole_sets(texts, sets, some.select("doc_id").distinct()).select("doc_id", "hashes"), "doc_id")
-    return saved(shingled.groupBy(*TILE).applyInArrow(_tile_links, "a long, b long"))
+    mixed = places.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("key")
+    members = work.keep(places.join(mixed, "key", "left_semi"))
+    looks = sets.select("doc_id", "n_shingles", sketch().alias("sketch"))
+    alike = tiles(members).join(looks, "doc_id").groupBy(*TILE).applyInArrow(_alike, "a long, b long")
+    regions = connected_components(alike, "a", "b")
+    work.drop(members)
+
+    inside = regions.unionByName(regions.select(F.col("root").alias("node"), "root").distinct()).select(F.col("node").alias("doc_id"), F.col("root").alias("key"))
+    shingled = work.keep(whole_sets(texts, sets, inside.select("doc_id")).select("doc_id", "hashes"))
+    members = inside.join(sets.select("doc_id", F.col("n_shingles").alias("size")), "doc_id").join(by_doc, "doc_id", "left").select("key", "doc_id", component, "size")
+    found = work.keep(tiles(members).join(shingled, "doc_id").groupBy(*TILE).applyInArrow(_tile_links, "a long, b long"))
+    work.drop(shingled)
+    return found
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,14 +277,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A last search covers the sets that neighbours alone did not bring together.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    signed = saved(texts.mapInArrow(_signed, "doc_id long, n_shingles long, set_key long, signature binary"))
+    work = Workspace(docs.sparkSession)
+    signed = work.keep(texts.mapInArrow(_signed, "doc_id long, n_shingles long, set_key long, signature binary"))
     sets = signed.where("n_shingles > 0").groupBy("set_key", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id")).dropna(subset=["doc_id"])
-    sets = saved(sets)
-    pairs = saved(candidate_pairs(sets))
-    full = whole_sets(texts, sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = work.keep(sets)
+    pairs = work.keep(candidate_pairs(sets))
+    full = work.keep(whole_sets(texts, sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
 
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a"))
-    first = saved(confirmed(best, full))
+    first = work.keep(confirmed(best, full))
     roots = connected_components(first, "a", "b")
     open_pairs = (
         pairs.join(best.select("a", "b"), ["a", "b"], "left_anti")
@@ -254,7 +295,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     links = first.unionByName(confirmed(open_pairs, full)).unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
     roots = connected_components(links, "a", "b")
-    apart = crowded_links(texts, sets, roots)
+    work.drop(pairs, full, first)
+    apart = crowded_links(texts, sets, roots, work)
     roots = connected_components(apart.unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))), "a", "b")
 
     merged = sets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_key", "n_shingles", F.coalesce("root", "doc_id").alias("component"))
