@@ -70,7 +70,7 @@ def visits(spark, owed: list[int]) -> DataFrame:
     return turns.withColumn("turn", F.col("turn") - 1)
 
 
-def mix_sources(docs: DataFrame, weights: Column | None = None, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, weights: Column | None = None, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", block_words: int = BLOCK_WORDS, row_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The mix of all documents, as two tables.
 
     The first has one row per document: ``row`` (a number for the row), the
@@ -82,10 +82,12 @@ def mix_sources(docs: DataFrame, weights: Column | None = None, id_col: str = "d
     Sources stand in code point order, null last, and weigh 1, 2, 3, repeating.
     Taken words differ from the target by less than one.  Texts without words
     are never taken.  One number for each source is collected, nothing else.
+    Documents are shuffled by id and text, so the mix doesn't depend on how the
+    rows are stored or dealt.  ``row_col`` names numbers that the rows already have.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("name"), word_count(text_col).alias("size"))
-    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("name"), word_count(text_col).alias("size"), F.xxhash64(id_col, text_col).alias("mark"), (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"))
+    rows = saved(rows)
     found = sorted(((r.name is None, r.name or "", r.size, r.n) for r in rows.groupBy("name").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).toLocalIterator()))
     sizes = [x[2] for x in found]
     targets = fill_targets(sizes, [1 + k % 3 for k in range(len(found))]) if sum(sizes) else [0.0] * len(found)
@@ -96,10 +98,10 @@ def mix_sources(docs: DataFrame, weights: Column | None = None, id_col: str = "d
         [(k, None if x[0] else x[1], s, t, n, b, o) for k, (x, s, t, n, b, o) in enumerate(zip(found, sizes, targets, length, blocks, owed))],
         "source int, name string, source_size long, target double, length long, blocks long, owed long",
     )
-    placed = rows.join(table, rows["name"].eqNullSafe(table["name"])).select("id", "row", "size", "source", "source_size", "target", "length")
+    placed = rows.join(table, rows["name"].eqNullSafe(table["name"])).select("id", "row", "mark", "size", "source", "source_size", "target", "length")
 
     chunks = max(1, sum(x[3] for x in found) // CHUNK_ROWS)
-    shuffled = placed.where("size > 0").withColumn("order", F.xxhash64("id", "row", F.lit("mix")))
+    shuffled = placed.where("size > 0").withColumn("order", F.xxhash64("mark", F.lit("mix")))
     lined = running_total(shuffled.select("source", "row", "size", "length", "order"), "source", "order", "size", "start", chunks)
     cuts = lined.select("*", F.explode(F.expr("sequence(start div length, (start + size - 1) div length)")).alias("block"))
 
@@ -124,8 +126,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
     agree in id, source and text share their turns.
     """
     numbered = saved(docs.withColumn("__row", F.monotonically_increasing_id()))
-    rows, taken = mix_sources(numbered.select(F.col("__row").alias("__id"), source_col, text_col), id_col="__id", source_col=source_col, text_col=text_col)
+    rows, taken = mix_sources(numbered, id_col=id_col, source_col=source_col, text_col=text_col, row_col="__row")
     rounds = taken.groupBy("row", "round").agg(F.min("first").alias("__first"), F.max("last").alias("__last"))
-    parts = rounds.join(rows.select("row", "__id", "size"), "row").select(F.col("__id").alias("__row"), "__first", "__last", (F.col("__last") - F.col("__first") == F.col("size")).alias("__whole"))
+    parts = rounds.join(rows.select("row", "size"), "row").select(F.col("row").alias("__row"), "__first", "__last", (F.col("__last") - F.col("__first") == F.col("size")).alias("__whole"))
     words = F.expr(f"array_join(slice(regexp_extract_all(`{text_col}`, '[^\\\\x20\\\\x09-\\\\x0D]+', 0), int(__first + 1), int(__last - __first)), ' ')")
     return numbered.join(parts, "__row").withColumn(text_col, F.when(F.col("__whole"), F.col(text_col)).otherwise(words)).select(*docs.columns)

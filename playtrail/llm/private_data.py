@@ -24,7 +24,6 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 4
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.75
-CONTEXT_CHARS = 48
 SPACES = " \t\n\v\f\r"
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -32,8 +31,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_LOOSE = re.compile(r"[0-9(][0-9()\x20./-]*[0-9]")
-_LOOSE_MAIL = re.compile(r"[A-Za-z0-9._%+-]++\x20?(?:\[at\]|\(at\)|@)\x20?[A-Za-z0-9._-]+", re.I)
+_LOOSE = re.compile(r"[0-9(][0-9()\x20./-]*+")
+_LOOSE_MAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?(?:\[at\]|\(at\)|@)\x20?[A-Za-z0-9._-]+", re.I)
+_NEXT_WORD = re.compile(f"[{SPACES}]+[^{SPACES}]+")
 
 Span = tuple[int, int, str]
 
@@ -84,13 +84,15 @@ def loose_spans(text: str, taken: list[Span]) -> list[Span]:
     if "@" in text or "at]" in text.lower() or "at)" in text.lower():
         found += [(*m.span(), "email") for m in _LOOSE_MAIL.finditer(text)]
     for m in _LOOSE.finditer(text):
-        n = len(digits_of(m[0])) if m.end() - m.start() >= 7 else 0
-        if n == m[0].count(".") + 1 == 4 or re.fullmatch(r"[0-9]+(\.[0-9]+){3}", m[0]):
-            found.append((*m.span(), "ip"))
+        number = m[0].rstrip("() ./-")
+        n = len(digits_of(number)) if len(number) >= 7 else 0
+        span = (m.start(), m.start() + len(number))
+        if n == number.count(".") + 1 == 4 or re.fullmatch(r"[0-9]+(\.[0-9]+){3}", number):
+            found.append((*span, "ip"))
         elif 7 <= n <= 11:
-            found.append((*m.span(), "phone"))
+            found.append((*span, "phone"))
         elif 12 <= n <= 19:
-            found.append((*m.span(), "card"))
+            found.append((*span, "card"))
     if not found:
         return []
     clear, k, end = [], 0, 0
@@ -110,9 +112,14 @@ def context(text: str, start: int, end: int) -> list[str]:
     Only whole words count.  Of a bracket or comma that touches the span there
     is no telling how often it occurs elsewhere.
     """
-    before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
-    left = words_of(before.encode())[-1:] if before[-1:] in SPACES else []
-    right = words_of(after.encode())[:1] if after[:1] in SPACES else []
+    stop = start
+    while stop and text[stop - 1] in SPACES:
+        stop -= 1
+    first = stop
+    while first and stop < start and text[first - 1] not in SPACES:
+        first -= 1
+    after = _NEXT_WORD.match(text, end)
+    left, right = words_of(text[first:stop].encode()), words_of(after[0].encode()) if after else []
     return [f"{w.decode()} _" for w in left] + [f"_ {w.decode()}" for w in right]
 
 

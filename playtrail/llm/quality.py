@@ -161,6 +161,26 @@ def fit(rows: DataFrame, seed: int = 7) -> QualityModel:
     return model
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, learn: Column, threshold: float, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``threshold`` or more.
+
+    The classifier is that of ``score_quality``.  Every row is judged by its
+    own text as it is read, so ids may be null or repeat, and no text is moved.
+    """
+    known = labels.where(F.col(label_col).isin(0, 1)).where(learn).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    rows = saved(with_statistics(docs, id_col, text_col, id_col).join(known, "id").withColumn("calibrate", F.pmod(F.xxhash64("id"), F.lit(5)) == 0))
+    model = docs.sparkSession.sparkContext.broadcast(fit(rows))
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            if batch.num_rows:
+                scores = model.value.score(np.array([statistics(t) for t in byte_texts(batch.column(at))]))
+                yield batch.filter(pa.array(scores >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """``doc_id`` and ``score`` from 0 to 1 for every row of ``docs``; higher means label 1 is likelier.
 

@@ -122,7 +122,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int, id_col: str = "vec_i
     and ``score``; ties go to the smaller id, and fewer candidates give fewer
     rows.  Rows whose id or vector is null or holds a null take no part, nor
     do rows with the query's own id.  Vectors only meet others of their length.
-    Repeated rows count each.
+    Repeated rows count each; a query id that repeats is searched once, by its
+    least vector.
 
     Queries go to the tasks in blocks of a fixed size; the rows are read once
     for each block.  Products must stay below 2 ** 53, where they are exact.
@@ -135,7 +136,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int, id_col: str = "vec_i
     found = None
     for wide in sorted(r.wide for r in valid.select("wide").distinct().collect()):
         same = valid.where(F.col("wide") == wide).select("vec_id", "vector")
-        queries = same.where(is_query)
+        queries = same.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
         blocks = -(-queries.count() // QUERY_BLOCK)
         longest = F.expr("aggregate(vector, 0D, (a, x) -> a + x * x)")
         seeds = same.orderBy(longest.desc(), "vec_id").limit(SEED_ROWS).toArrow() if blocks else None

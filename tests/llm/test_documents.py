@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -85,6 +86,16 @@ def test_near_duplicates_in_a_crowd_of_edited_copies(spark, monkeypatch):
     assert [r.doc_id for r in got if r.kept] == [0]
 
 
+def test_quoted_passages_join_nothing_and_take_linear_time(spark):
+    # Made-up texts: all quote one passage, which makes up four fifths of each; a few are copies with one word changed.
+    rng = random.Random(6)
+    passage = [f"p{k}" for k in range(160)]
+    texts = [" ".join(passage + [f"u{k}x{j}" for j in range(36)]) for k in range(3000)]
+    texts += [t.replace("p80 ", f"new{k} ") for k, t in enumerate(rng.sample(texts, 20))]
+    groups = Counter(r.component_id for r in near_duplicates.near_duplicates(frame(spark, texts)).collect())
+    assert sorted(groups.values())[-21:] == [1] + [2] * 20
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(frame(spark, ["a"]).limit(0)).count() == 0
     rows = near_duplicates.near_duplicates(spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "a b"), (3, "a b")], "doc_id long, text string")).collect()
@@ -155,6 +166,14 @@ def test_contexts_are_whole_words(spark):
     assert not rows[10].spans and [s.kind for s in rows[11].spans] == ["phone"]
 
 
+def test_long_runs_take_linear_time():
+    # Made-up texts without a space: a million letters before a sign, and a million brackets.
+    started = time.monotonic()
+    for text in ("a" * 1_000_000 + "@", "a" * 1_000_000 + "@x.y", "(" * 1_000_000, "1(" * 500_000):
+        private_data.loose_spans(text, private_data.standard_spans(text))
+    assert time.monotonic() - started < 10
+
+
 @pytest.mark.parametrize("part", [1 << 26, 10_000])
 def test_shards_have_equal_bytes_and_gapless_slots(spark, monkeypatch, part):
     monkeypatch.setattr(sharding, "PART_BYTES", part)
@@ -208,6 +227,19 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_is_the_same_however_rows_are_dealt(spark):
+    rng = random.Random(8)
+    docs = frame(spark, [prose(rng, rng.randrange(1, 900)) for _ in range(200)])
+    takes = []
+    for parts in (1, 5):
+        rows, taken = mixing.mix_sources(docs.repartition(parts, "text"))
+        words = taken.groupBy("row").agg(F.sum(F.col("last") - F.col("first")).alias("n"))
+        takes.append(sorted((r.doc_id, r.n) for r in rows.join(words, "row").collect()))
+    assert takes[0] == takes[1]
+    texts = [Counter(r.text for r in mixing.mixed_documents(docs.repartition(parts, "text")).collect()) for parts in (1, 5)]
+    assert texts[0] == texts[1]
+
+
 def test_targets_are_capped_and_reshared():
     assert mixing.fill_targets([10, 1000, 990], [1, 2, 3]) == [30.0, 788.0, 1182.0]
     assert mixing.fill_targets([0, 5], [1, 2]) == [0.0, 5.0]

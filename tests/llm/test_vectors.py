@@ -55,6 +55,12 @@ def test_top_products_equal_brute_force(spark, monkeypatch, uneven):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_repeated_query_rows_are_searched_once(spark):
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0])]
+    got = top_products.top_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"), "vec_id % 50 = 0", 5).collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 3), (0, 2, 1, 3), (0, 3, 2, 2)]
+
+
 def test_top_products_with_few_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, -1.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in top_products.top_products(few, "vec_id % 50 = 0", 5).collect()] == [(0, 1, 1, 1)]
