@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.llm import jobs, mixing, near_duplicates as near, private_data, quality
-from playtrail.llm.words import saved
+from playtrail.llm.workspace import Workspace
 from playtrail.session import checkpoint_dir
 
 
 def numbered(docs: DataFrame) -> DataFrame:
     """The same rows with a number of their own in ``__row``, since ids may be null or repeat."""
-    return saved(docs.withColumn("__row", F.monotonically_increasing_id()))
+    return Workspace(docs.sparkSession).keep(docs.withColumn("__row", F.monotonically_increasing_id()))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,9 +29,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     learn = F.crc32(F.col("doc_id").cast("string")) % 4 != 2
-    rows = numbered(docs)
-    good = quality.score_quality(rows, labels, learn, row_col="__row").where(F.col("score") >= jobs.QUALITY_THRESHOLD)
-    return rows.join(good, "__row", "left_semi").select(*docs.columns)
+    return quality.good_documents(docs, labels, learn, jobs.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
