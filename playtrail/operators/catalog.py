@@ -156,6 +156,15 @@ def recording_release_redirect(releases: DataFrame, ranks: DataFrame) -> DataFra
     return best.select("recording_mbid", F.col("b.release_mbid").alias("release_mbid"))
 
 
+def release_redirects(releases: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Every release to the most preferred one of its album: ``kind``, ``from_mbid``, ``to_mbid``."""
+    ranked = releases.select("release_mbid", "release_group_mbid").join(ranks, "release_mbid")
+    group_best = ranked.groupBy("release_group_mbid").agg(F.min(F.struct("rank", "release_mbid")).alias("b"))
+    return ranked.join(group_best, "release_group_mbid").select(
+        F.lit("release").alias("kind"), F.col("release_mbid").alias("from_mbid"), F.col("b.release_mbid").alias("to_mbid")
+    )
+
+
 def canonical_redirects(recordings: DataFrame, releases: DataFrame, ranks: DataFrame) -> DataFrame:
     """Redirect rows ``(kind, from_mbid, to_mbid)`` for recordings, recording
     releases and releases."""
@@ -178,12 +187,7 @@ def canonical_redirects(recordings: DataFrame, releases: DataFrame, ranks: DataF
         F.col("recording_mbid").alias("from_mbid"),
         F.col("release_mbid").alias("to_mbid"),
     )
-    ranked = releases.select("release_mbid", "release_group_mbid").join(ranks, "release_mbid")
-    group_best = ranked.groupBy("release_group_mbid").agg(F.min(F.struct("rank", "release_mbid")).alias("b"))
-    rel = ranked.join(group_best, "release_group_mbid").select(
-        F.lit("release").alias("kind"), F.col("release_mbid").alias("from_mbid"), F.col("b.release_mbid").alias("to_mbid")
-    )
-    return rec.unionByName(rec_rel).unionByName(rel)
+    return rec.unionByName(rec_rel).unionByName(release_redirects(releases, ranks))
 
 
 def match_exact(msid_texts: DataFrame, canonical: DataFrame) -> DataFrame:

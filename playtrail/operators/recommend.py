@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.columns import blank_to_null, ts_lit
@@ -186,16 +186,21 @@ def weekly_exploration(recs: DataFrame, current: DataFrame, recordings: DataFram
     )
 
 
-def playlist_audience(users: DataFrame, as_of: str, weekday: int = 2) -> DataFrame:
-    """Users whose local time at ``as_of`` is hour 0 of the given weekday
+def playlist_audience(users: DataFrame, as_of: str, weekday: int | None = 2) -> DataFrame:
+    """Users whose local time at ``as_of`` is hour 0 of the given weekday, or of any day if it is None
     (Spark's ``dayofweek``: 1 Sunday, 2 Monday)."""
     zone = F.coalesce(F.col("timezone"), F.lit("GMT"))
     local = F.from_utc_timestamp(ts_lit(as_of), zone)
-    return (
-        users.select("user_id", zone.alias("zone"), local.alias("local"))
-        .where((F.dayofweek("local") == weekday) & (F.hour("local") == 0))
-        .select("user_id", "zone", F.to_date("local").alias("local_date"))
-    )
+    at_midnight = users.select("user_id", zone.alias("zone"), local.alias("local")).where(F.hour("local") == 0)
+    if weekday is not None:
+        at_midnight = at_midnight.where(F.dayofweek("local") == weekday)
+    return at_midnight.select("user_id", "zone", F.to_date("local").alias("local_date"))
+
+
+def daily_playlist_audience(users: DataFrame, follows: DataFrame, as_of: str, maker: int) -> DataFrame:
+    """Users whose local day has just begun and who follow the account that makes the daily playlists."""
+    opted_in = follows.where((F.col("relationship_type") == "follow") & (F.col("user_1") == maker)).select(F.col("user_0").alias("user_id"))
+    return playlist_audience(users, as_of, None).join(opted_in, "user_id", "left_semi")
 
 
 def retain_playlists(playlists: DataFrame, keep: int = 2) -> DataFrame:
@@ -206,7 +211,3 @@ def retain_playlists(playlists: DataFrame, keep: int = 2) -> DataFrame:
 
 def load_model(path: str) -> ALSModel:
     return ALSModel.load(path)
-
-
-def _spark(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -1,4 +1,4 @@
-"""What users asked for besides listening: blocked entities and pinned tracks, as of a given time."""
+"""What users did besides listening: blocked entities, pinned tracks, and the posts that reach each feed."""
 
 from __future__ import annotations
 
@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.columns import ts_lit
+from playtrail.functions.ranking import group_row_number
+
+# Posts that reach their author and all who follow the author.
+PUBLIC_POSTS = ["recording_pin", "recording_recommendation", "review"]
+# A post that reaches its author and those it names, and one for its user alone.
+NAMED_POST, NOTICE = "personal_recording_recommendation", "notification"
+# Posts that a user can hide from their own feed.
+HIDEABLE = ["recording_pin", "recording_recommendation", NAMED_POST]
 
 
 def active_blocks(events: DataFrame, as_of) -> DataFrame:
@@ -38,3 +46,45 @@ def pins_as_of(events: DataFrame, follows: DataFrame, as_of) -> DataFrame:
     follow = follows.where((F.col("relationship_type") == "follow") & (F.col("created") <= ts_lit(as_of)) & (F.col("user_0") != F.col("user_1")))
     followed = follow.select(F.col("user_0").alias("user_id"), F.col("user_1").alias("pinned_by")).distinct().join(history.where("current"), "pinned_by")
     return history.withColumn("user_id", F.col("pinned_by")).unionByName(followed).select("user_id", *history.columns)
+
+
+def addressed_to(events: DataFrame) -> DataFrame:
+    """The accounts that posts are meant for by name: one row (``user_id``, ``event_id``) each.
+
+    A post to named recipients reaches them and its author; a notification
+    reaches its own user.
+    """
+    named = events.where(F.col("event_type") == NAMED_POST)
+    recipients = named.select(F.explode("recipients").alias("user_id"), "event_id").where("user_id is not null")
+    own = events.where(F.col("event_type").isin(NAMED_POST, NOTICE)).select("user_id", "event_id")
+    return recipients.unionByName(own).distinct()
+
+
+def hidden_posts(events: DataFrame) -> DataFrame:
+    """Posts that users hid from their own feeds: ``user_id`` and ``event_id``, once each."""
+    hides = events.where(F.col("event_type") == "hide").select("user_id", F.col("target_id").alias("event_id"))
+    return hides.join(events.where(F.col("event_type").isin(HIDEABLE)).select("event_id"), "event_id", "left_semi").distinct()
+
+
+def event_feed(events: DataFrame, follows: DataFrame, users: DataFrame, before) -> DataFrame:
+    """All posts created ``before`` a time that reach each account, newest first.
+
+    Public posts reach their author and the author's followers, others only
+    those they are addressed to.  A post reaches an account once.  Hidden
+    posts stay, flagged.  ``pos`` numbers an account's posts from 1; months
+    are numbered apart, so nobody's whole feed is sorted in one task.
+    """
+    known = events.where(F.col("created") < ts_lit(before))
+    public = known.where(F.col("event_type").isin(PUBLIC_POSTS)).select("event_id", F.col("user_id").alias("author_id"))
+    followers = follows.where(F.col("relationship_type") == "follow").select("user_0", "user_1").distinct()
+    reached = (
+        public.join(followers, F.col("author_id") == F.col("user_1")).select(F.col("user_0").alias("user_id"), "event_id")
+        .unionByName(public.select(F.col("author_id").alias("user_id"), "event_id"))
+        .unionByName(addressed_to(known))
+    )
+    reached = reached.join(users.select("user_id"), "user_id", "left_semi").distinct()
+    posts = known.select("event_id", "event_type", F.col("user_id").alias("author_id"), "created")
+    flags = hidden_posts(known).withColumn("hidden", F.lit(True))
+    feed = reached.join(posts, "event_id").join(flags, ["user_id", "event_id"], "left")
+    placed = group_row_number(feed, ["user_id"], [F.desc("created"), F.desc("event_id")], "pos", F.date_trunc("month", "created"), chunk_ascending=False)
+    return placed.select("user_id", F.col("pos").cast("int").alias("pos"), "event_id", "event_type", "author_id", "created", F.coalesce("hidden", F.lit(False)).alias("hidden"))

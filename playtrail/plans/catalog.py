@@ -112,6 +112,27 @@ def update_mapping(spark: SparkSession, data_dir: str, now: str = "2025-07-01 00
     return sinks.published(mapping, out or f"{checkpoint_dir(spark)}/mapping")
 
 
+def stale_mapping_job(spark: SparkSession, data_dir: str, now: str = "2025-07-01 00:00:00", out: str | None = None) -> DataFrame:
+    """Rematch texts whose recording left the catalog, store the repaired mapping and return what changed.
+
+    A new miss is tried again after a day, as in the mapping refresh.
+    """
+    from pyspark.sql import functions as F
+
+    from playtrail.functions.columns import ts_lit
+    from playtrail.operators import matching
+
+    t = Tables(spark, data_dir)
+    base = out or f"{checkpoint_dir(spark)}/mapping"
+    canonical, docs = _matching_inputs(t)
+    repaired = sinks.published(matching.rematch_stale(t.auto_mapping, t.msid_texts, canonical, docs, t.recordings), f"{base}-repairs")
+    again = F.when(F.col("recording_mbid").isNull(), ts_lit(now) + F.expr(f"INTERVAL {matching.RETRY_FIRST_DAYS} DAYS"))
+    rows = repaired.select("recording_msid", "recording_mbid", "match_type", ts_lit(now).alias("last_updated"), again.alias("check_again"))
+    kept = t.auto_mapping.select(*rows.columns).join(repaired.select("recording_msid"), "recording_msid", "left_anti")
+    sinks.published(kept.unionByName(rows), base)
+    return repaired
+
+
 def search_recordings(spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.7) -> DataFrame:
     """Search the canonical recordings with every submitted text as a query
     (title followed by artist credit), best ``k`` per text id."""

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from playtrail.functions.columns import in_window, ts_lit
 from playtrail.functions.ranking import with_scalar
-from playtrail.sources.sinks import new_run_id, read_if_stored
+from playtrail.sources.sinks import new_run_id, published, read_if_stored
 from playtrail.sources.tables import LISTEN_COLUMNS, LISTEN_SCHEMA, as_instants
 
 LEDGER_SCHEMA = "dump_id string, dump_type string, full_dump string, folder string, imported_at timestamp"
@@ -200,6 +200,22 @@ def import_json_listens(spark: SparkSession, path: str, expected_version: int =
     )
 
 
+RELEASE_COLUMNS = """release_mbid string, release_name string, release_group_mbid string, release_group_name string,
+    primary_type string, secondary_type string, artist_credit_id long, artist_credit_name string,
+    artists array<struct<artist_credit_name: string, join_phrase: string, artist_mbid: string>>,
+    date_year int, date_month int, date_day int, country string, format string, status string,
+    tracks array<struct<medium: int, position: int, recording_mbid: string>>"""
+
+
+def import_json_releases(spark: SparkSession, path: str, base: str) -> DataFrame:
+    """Catalog releases from a JSON-lines dump, which replace those imported before as a whole.
+
+    The dump is read only with the columns above; a line that isn't a release
+    refuses the dump, and readers keep the previous import.
+    """
+    return published(spark.read.schema(RELEASE_COLUMNS).option("mode", "FAILFAST").json(path), base)
+
+
 def export_listens_json_lines(listens: DataFrame) -> DataFrame:
     """Fact rows in the JSON-lines dump shape read by ``import_json_listens``."""
     return listens.select(

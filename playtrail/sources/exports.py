@@ -140,3 +140,20 @@ def publish_dataset(df: DataFrame, base: str) -> DataFrame:
     sinks.write_run(flat, f"{base}/csv", run_id, fmt="csv", header="true")
     sinks.mark_complete(df.sparkSession, base, run_id)
     return rows
+
+
+def current_ratings(changes: DataFrame) -> DataFrame:
+    """Each user's current rating of each track: ``user_id``, ``recording_mbid``, ``rating``, ``created``.
+
+    The latest change counts.  Of changes made at once, a rating counts before
+    a withdrawal (a null ``rating``), then the alphabetically first one.
+    Withdrawn ratings are left out.
+    """
+    first = F.struct((-F.unix_micros("created")).alias("age"), F.col("rating").isNull().alias("withdrawn"), "rating", "created")
+    latest = changes.where("recording_mbid is not null").groupBy("user_id", "recording_mbid").agg(F.min(first).alias("c"))
+    return latest.where("c.rating is not null").select("user_id", "recording_mbid", "c.rating", "c.created")
+
+
+def rating_export(current: DataFrame, users: DataFrame) -> DataFrame:
+    """Current ratings with user names and the UTC day of the rating."""
+    return current.join(users.select("user_id", "user_name"), "user_id").select("user_name", "recording_mbid", "rating", "created", F.to_date("created").alias("day"))

@@ -25,6 +25,8 @@ TABLES = [
     "releases",
     "user_events",
     "playlists",
+    "listens_history",
+    "service_records",
 ]
 
 

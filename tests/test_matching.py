@@ -1,5 +1,6 @@
 """Fuzzy matching and the mapping refresh."""
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -17,19 +18,27 @@ def _inputs(spark, folder):
     return t, catalog.canonical_recordings(t.recordings, t.releases, ranks), matching.catalog_documents(t.recordings, t.releases, ranks)
 
 
-def test_blocking_agrees_with_brute_force(spark, small_dir):
-    """Grading every catalog row for every query (brute force) and grading
-    only the blocked candidates pick the same match wherever the brute-force
-    best shares an exact artist or title with the query."""
+def test_equal_to_grading_every_catalog_row(spark, small_dir):
     t, _, docs = _inputs(spark, small_dir)
-    q = matching.query_variants(t.msid_texts)
-    brute = matching.grade_candidates(q.crossJoin(docs), explain=True)
+    brute = matching.grade_candidates(matching.query_variants(t.msid_texts).crossJoin(matching.catalog_forms(docs)), explain=True)
     got = matching.match_fuzzy(t.msid_texts, docs, explain=True)
-    shared = brute.where((F.col("artist_distance") == 0) | (F.col("recording_distance") == 0))
-    want = Counter(spark_rows(shared))
-    have = Counter(spark_rows(got.join(shared.select("recording_msid"), "recording_msid", "left_semi")))
-    assert want == have
-    assert got.count() >= shared.count()
+    assert Counter(spark_rows(brute)) == Counter(spark_rows(got))
+
+
+def test_pieces_lead_to_every_name_within_the_edits_allowed(spark):
+    rng = random.Random(1)
+    names = ["".join(rng.choice("ab c") for _ in range(rng.randrange(0, 26))) for _ in range(500)]
+    asked = list(names[:40])
+    for name in names:
+        letters = list(name)
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(letters) + 1)
+            letters[at : at + rng.randrange(2)] = rng.choice(["", "a", "x"])
+        asked.append("".join(letters))
+    known = spark.createDataFrame([(n,) for n in set(names)], "name string").withColumn("keys", matching.piece_keys("name"))
+    sought = spark.createDataFrame([(n,) for n in set(asked)], "asked string").withColumn("found", matching.lookup_keys("asked"))
+    near = sought.crossJoin(known).where(matching.edit_distance("asked", "name").isNotNull())
+    assert near.count() > 1000 and near.where(~F.arrays_overlap("keys", "found")).count() == 0
 
 
 def test_update_mapping_retry_schedule(spark, small_dir):
@@ -60,8 +69,20 @@ def test_typos_in_artist_and_title(spark):
     """Names made up for the test."""
     doc = "recording_mbid string, release_mbid string, rank int, h_ac string, h_r string, h_rel string, h_ac_d string, h_r_d string"
     docs = spark.createDataFrame([("r1", "x", 1, "silver harbour", "morning letters", "x", "", ""), ("r2", "x", 2, "silver harbour", "evening letters", "x", "", "")], doc)
-    texts = spark.createDataFrame([("t1", "Mornng Letters", "Silver Harbor", None), ("t2", "Noon", "Gold", None)], "recording_msid string, recording string, artist_credit string, release string")
-    assert [tuple(r) for r in matching.match_fuzzy(texts, docs).collect()] == [("t1", "r1", "x", "high_quality")]
+    asked = [("t1", "Mornng Letters", "Silver Harbor", None), ("t2", "Noon", "Gold", None), ("t3", "Mrning Lettrs", "Slver Harbur", None)]
+    texts = spark.createDataFrame(asked, "recording_msid string, recording string, artist_credit string, release string")
+    assert sorted(tuple(r) for r in matching.match_fuzzy(texts, docs).collect()) == [("t1", "r1", "x", "high_quality"), ("t3", "r1", "x", "high_quality")]
+
+
+def test_detuned_catalog_names_are_low_quality(spark):
+    """Names made up for the test."""
+    docs = spark.createDataFrame(
+        [("m1", "r1", 1, "north pier feat salt", "tide 1999 live version", "sea", "north pier", "tide"), ("m2", "r2", 2, "north pier", "tides", "sea", "", "")],
+        "recording_mbid string, release_mbid string, rank int, h_ac string, h_r string, h_rel string, h_ac_d string, h_r_d string",
+    )
+    asked = [("t1", "Tide", "North Pier", None), ("t2", "Tide 1999 Live Version", "North Pier feat. Salt", None)]
+    got = matching.match_fuzzy(spark.createDataFrame(asked, "recording_msid string, recording string, artist_credit string, release string"), docs)
+    assert sorted((r.recording_msid, r.recording_mbid, r.match_type) for r in got.collect()) == [("t1", "m2", "high_quality"), ("t2", "m1", "exact_match")]
 
 
 def test_typos_in_short_artist_and_title(spark):
