@@ -121,10 +121,6 @@ def period_windows(spark: SparkSession, listens: DataFrame) -> DataFrame:
     )
 
 
-def bucket_unit(w: Window) -> str:
-    return w.bucket
-
-
 def bucket_label_format(w: Window) -> str:
     """Labels of activity buckets, as shown to users."""
     if w.bucket == "day":

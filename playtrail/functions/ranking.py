@@ -41,11 +41,6 @@ def seeded_order(seed: Column | str, key: Column | str) -> Column:
     return F.md5(F.concat(seed, key))
 
 
-def upsert(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``new`` replace rows of ``old`` with the same key."""
-    return old.join(new.select(*key).distinct(), list(key), "left_anti").unionByName(new)
-
-
 def global_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of the whole frame, numbered 1..k.
 

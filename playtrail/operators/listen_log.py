@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.columns import blank_to_null
 from playtrail.functions.ranking import top_k
+from playtrail.sources.listen_keys import LISTEN_KEY
 
-LISTEN_KEY = ["listened_at", "user_id", "recording_msid"]
 TEXT_KEY = ["k_track", "k_artist", "k_release", "k_track_number", "k_duration"]
 
 
@@ -121,7 +121,7 @@ def user_listen_totals(listens: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def fold_totals(previous: DataFrame, new_listens: DataFrame) -> DataFrame:
-    """Fold listens created since the previous run into stored totals."""
+    """Fold listens that weren't counted before into stored totals."""
     delta = (
         new_listens.select(*LISTEN_KEY)
         .distinct()
@@ -214,7 +214,8 @@ def enrich_listens(
     catalog field and an unmapped row every submitted field, never a mix.
     The default (automatic or crowd) choice is resolved once per text id
     before touching the listens; adaptive execution splits the partitions of
-    very widely played text ids in the joins.
+    very widely played text ids in the joins.  Listens without a catalog id look
+    up their own text id, which no recording has, and so spread over all tasks.
     """
     crowd = crowd_mapping(user_mapping).select("recording_msid", F.col("recording_mbid").alias("crowd_mbid"))
     auto = auto_mapping.where(F.col("recording_mbid").isNotNull()).select(
@@ -255,7 +256,8 @@ def enrich_listens(
         "mbid",
         "left",
     )
-    full = chosen.join(catalog, "mbid", "left")
+    sought = chosen.withColumn("mbid", F.coalesce("mbid", F.concat(F.lit("text "), "recording_msid")))
+    full = sought.join(catalog, "mbid", "left")
     m = F.col("mapped").isNotNull()
     return full.select(
         "listened_at",

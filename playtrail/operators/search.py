@@ -2,39 +2,34 @@
 
 A text is prepared (punctuation dropped, lower-cased, accents folded) and cut
 into word trigrams: each word padded with two spaces before and one after.
-A catalog row matches a query when the Jaccard similarity of their trigram
-sets reaches a threshold; each query keeps its ``k`` best rows, ties going
-to the more preferred release.
-
-Comparing every query with every catalog row is quadratic, and joining on
-shared trigrams pairs every query with every row holding a common trigram
-such as "  t".  Prefix filtering avoids both while staying exact: order
-each set's trigrams by catalog frequency, rarest first.  If two sets of sizes
-``n`` and ``m`` have Jaccard >= ``t``, they share a trigram among the first
-``n - ceil(t * n) + 1`` of one and the first ``m - ceil(t * m) + 1`` of the
-other.  Candidates are therefore pairs sharing a prefix trigram (rare ones,
-for most texts) whose sizes are compatible and whose first shared trigram
-leaves room for enough overlap; each candidate is then scored on its full
-sets.  Identical query texts are searched once.  The
-prepared catalog and the distinct query texts get compact ids and feed
-several branches, so each is written once to the cluster's checkpoint
-folder, which also keeps the ids stable.
+A catalog row's similarity to a query is the Jaccard similarity of their
+trigram sets; each query keeps its ``k`` best rows, ties going to the more
+preferred release.
+
+Queries and catalog meet in tiles of bounded size.  In a tile, each trigram
+lists the rows that hold it.  A query reads the lists of its rarest trigrams
+first.  Rows that are on none of them can share only the trigrams still
+unread, which bounds their similarity; once that lies below the k-th best row,
+the long lists of common trigrams are never read, and only rows already seen
+are completed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.ranking import top_k
 from playtrail.operators.matching import prepare
-from playtrail.session import checkpoint_dir
 
-# Trigram Jaccard a row needs to match; one or two typos in a title and credit stay above it.
-THRESHOLD = 0.7
 TOP_K = 10
-# Distinct trigrams above this count are joined by shuffle instead of broadcast.
-BROADCAST_TRIGRAMS = 2_000_000
+# Texts on each side of a tile.
+TILE_TEXTS = 65_536
+# Shares of a query's trigrams after which the bound is looked at.
+STOPS = (0.25, 0.5, 0.75, 1.0)
+FOUND = ["recording_mbid", "release_mbid", "recording_name", "artist_credit_name", "release_rank"]
 
 
 def word_trigrams(text: Column) -> Column:
@@ -47,85 +42,91 @@ def word_trigrams(text: Column) -> Column:
     return F.array_distinct(F.flatten(grams))
 
 
-def _with_frequency(exploded: DataFrame, freq: DataFrame, n_grams: int) -> DataFrame:
-    table = F.broadcast(freq) if n_grams <= BROADCAST_TRIGRAMS else freq
-    return exploded.join(table, "g", "left").withColumn("df", F.coalesce("df", F.lit(0)))
-
-
-def prefixes(sets: DataFrame, freq: DataFrame, n_grams: int, threshold: float) -> DataFrame:
-    """``(id, n, pos, g)`` for the prefix trigrams of each ``(id, grams)`` set,
-    ``pos`` being a trigram's place in the rarest-first order."""
-    exploded = sets.select("id", F.size("grams").alias("n"), F.explode("grams").alias("g"))
-    ranked = _with_frequency(exploded, freq, n_grams).withColumn(
-        "pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "g"))
-    )
-    keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
-    return ranked.where(F.col("pos") <= keep).select("id", "n", "pos", "g")
-
-
-def search(
-    queries: DataFrame, catalog: DataFrame, k: int = TOP_K, threshold: float = THRESHOLD
-) -> DataFrame:
-    """Best ``k`` catalog rows per query.
+class TrigramLists:
+    """The rows of a tile by trigram; rows are numbered in the order that breaks ties."""
+
+    def __init__(self, grams: pa.ListArray):
+        self.sizes = grams.value_lengths().to_numpy()
+        self.ends = np.cumsum(self.sizes)
+        self.flat = grams.flatten().to_numpy()
+        self.held, at = np.unique(self.flat, return_inverse=True)
+        self.rows = np.repeat(np.arange(len(self.sizes)), self.sizes)[np.argsort(at, kind="stable")]
+        self.upto = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(self.held)))])
+
+    def shared(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """How many trigrams of a query each of some rows holds."""
+        starts = self.ends[rows] - self.sizes[rows]
+        at = np.repeat(starts - np.cumsum(self.sizes[rows]) + self.sizes[rows], self.sizes[rows]) + np.arange(self.sizes[rows].sum())
+        return np.bincount(np.repeat(np.arange(len(rows)), self.sizes[rows]), np.isin(self.flat[at], query), len(rows)).astype(np.int64)
+
+    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k rows most similar to a set of trigrams, best first, and their similarity."""
+        place = np.minimum(np.searchsorted(self.held, query), len(self.held) - 1)
+        place = place[self.held[place] == query]
+        if not len(place):
+            return np.empty(0, np.int64), np.empty(0)
+        place = place[np.argsort(self.upto[place + 1] - self.upto[place], kind="stable")]
+        n = len(query)
+        for stop in sorted({int(np.ceil(share * len(place))) for share in STOPS}):
+            counts = np.bincount(np.concatenate([self.rows[self.upto[g] : self.upto[g + 1]] for g in place[:stop]]), minlength=len(self.sizes))
+            seen = np.flatnonzero(counts)
+            unread = len(place) - stop
+            least = counts[seen] / (n + self.sizes[seen] - counts[seen])
+            kth = np.partition(least, len(least) - k)[len(least) - k] if len(least) >= k else 0.0
+            if not unread or unread / n < kth:
+                break
+        if unread:
+            most = counts[seen] + unread
+            seen = seen[most / np.maximum(n + self.sizes[seen] - most, most) >= kth]
+            shared = self.shared(seen, query)
+            least = shared / (n + self.sizes[seen] - shared)
+        order = np.lexsort((seen, -least))[:k]
+        return seen[order], least[order]
+
+
+def _tile(k: int):
+    def search(texts: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("release_rank", "ascending"), ("recording_mbid", "ascending"), ("release_mbid", "ascending")])
+        keys, at, similarity = [], [np.empty(0, np.int64)], [np.empty(0)]
+        if rows.num_rows:
+            lists = TrigramLists(rows.column("grams").combine_chunks())
+            for key, grams in zip(texts.column("key").to_pylist(), texts.column("grams").combine_chunks()):
+                found, alike = lists.best(grams.values.to_numpy(), k)
+                keys += [key] * len(found)
+                at.append(found)
+                similarity.append(alike)
+        out = rows.select(FOUND).take(pa.array(np.concatenate(at)))
+        return out.append_column("key", pa.array(keys, pa.string())).append_column("similarity", pa.array(np.concatenate(similarity)))
+
+    return search
+
+
+def search(queries: DataFrame, catalog: DataFrame, k: int = TOP_K, least: float = 0.0) -> DataFrame:
+    """Best ``k`` catalog rows per query, exactly.
 
     ``queries`` holds ``(query_id, text)``; ``catalog`` holds
     ``(recording_mbid, release_mbid, recording_name, artist_credit_name,
     release_rank)`` with one row per searchable recording.  Returns
     ``(query_id, rank, recording_mbid, release_mbid, recording_name,
-    artist_credit_name, similarity)``: rows with trigram Jaccard of at least
-    ``threshold``, best first, then by release rank and recording id.
+    artist_credit_name, similarity)``, best first, then by release rank and
+    ids.  Rows that share no trigram with the query, or whose similarity is
+    below ``least``, aren't found.  Identical texts are searched once.
     """
-    checkpoint_dir(queries.sparkSession)
-    docs = catalog.select(
-        "*",
-        word_trigrams(prepare(F.concat_ws(" ", "recording_name", "artist_credit_name"))).alias("grams"),
-        F.monotonically_increasing_id().alias("doc_id"),
-    ).checkpoint()
-    doc_sets = docs.where(F.size("grams") > 0).select(F.col("doc_id").alias("id"), "grams")
-    keyed = queries.select("query_id", prepare(F.col("text")).alias("key")).checkpoint()
-    texts = (
-        keyed.select("key")
-        .where(F.col("key").isNotNull())
-        .distinct()
-        .select("key", word_trigrams(F.col("key")).alias("grams"), F.monotonically_increasing_id().alias("qid"))
-        .checkpoint()
-    )
-    q_sets = texts.where(F.size("grams") > 0).select(F.col("qid").alias("id"), "grams")
-
-    freq = doc_sets.select(F.explode("grams").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("df"))
-    n_grams = freq.count()
-    qp = prefixes(q_sets, freq, n_grams, threshold)
-    dp = prefixes(doc_sets, freq, n_grams, threshold)
-    t = F.lit(threshold)
-    # Jaccard >= t means an overlap of at least ceil(t / (1 + t) * (nq + nd)).
-    # Both sets follow the same order, so their first shared trigram is the
-    # earliest in each; from there at most 1 + min(nq - i, nd - j) can match.
-    need = F.ceil(t / (1 + t) * (F.col("nq") + F.col("nd")) - F.lit(1e-9))
-    pairs = (
-        qp.select(F.col("id").alias("qid"), F.col("n").alias("nq"), F.col("pos").alias("i"), "g")
-        .join(dp.select(F.col("id").alias("doc_id"), F.col("n").alias("nd"), F.col("pos").alias("j"), "g"), "g")
-        .where((F.col("nd") >= F.col("nq") * t) & (F.col("nq") >= F.col("nd") * t))
-        .groupBy("qid", "doc_id", "nq", "nd")
-        .agg(F.min("i").alias("i"), F.min("j").alias("j"))
-        .where(1 + F.least(F.col("nq") - F.col("i"), F.col("nd") - F.col("j")) >= need)
-        .select("qid", "doc_id")
-    )
-    scored = (
-        pairs.join(q_sets.select(F.col("id").alias("qid"), F.col("grams").alias("qg")), "qid")
-        .join(doc_sets.select(F.col("id").alias("doc_id"), F.col("grams").alias("dg")), "doc_id")
-        .withColumn("shared", F.size(F.array_intersect("qg", "dg")))
-        .withColumn("similarity", F.col("shared") / (F.size("qg") + F.size("dg") - F.col("shared")))
-        .where(F.col("similarity") >= t)
-        .join(docs.drop("grams"), "doc_id")
-    )
-    order = [F.col("similarity").desc(), F.col("release_rank").asc(), F.col("recording_mbid").asc(), F.col("release_mbid").asc()]
-    best = top_k(scored, ["qid"], order, k, "rank").join(texts.select("qid", "key"), "qid")
+    hashed = lambda text: F.transform(word_trigrams(text), lambda gram: F.xxhash64(gram))
+    keyed = queries.select("query_id", prepare(F.col("text")).alias("key"))
+    texts = keyed.where("key is not null").select("key").distinct().withColumn("grams", hashed(F.col("key"))).where("size(grams) > 0")
+    rows = catalog.select(*FOUND, hashed(prepare(F.concat_ws(" ", "recording_name", "artist_credit_name"))).alias("grams")).where("size(grams) > 0")
+
+    blocks = -(-rows.count() // TILE_TEXTS)
+    parts = max(-(-queries.count() // TILE_TEXTS), -(-queries.sparkSession.sparkContext.defaultParallelism // max(blocks, 1)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
+    left = texts.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int")).withColumn("block", every(blocks))
+    right = rows.withColumn("of", F.pmod(F.xxhash64("recording_mbid", "release_mbid"), F.lit(max(blocks, 1))).cast("int")).withColumn("to", every(parts))
+    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in FOUND)
+    found = left.groupBy("part", "block").cogroup(right.groupBy("to", "of")).applyInArrow(_tile(k), f"{kinds}, key string, similarity double")
+
+    order = [F.desc("similarity"), F.asc("release_rank"), F.asc("recording_mbid"), F.asc("release_mbid")]
+    best = top_k(found.where(F.col("similarity") >= least), ["key"], order, k, "rank")
     return keyed.join(best, "key").select(
-        "query_id",
-        F.col("rank").cast("int").alias("rank"),
-        "recording_mbid",
-        "release_mbid",
-        "recording_name",
-        "artist_credit_name",
-        F.col("similarity").cast("double").alias("similarity"),
+        "query_id", F.col("rank").cast("int").alias("rank"), "recording_mbid", "release_mbid", "recording_name", "artist_credit_name", "similarity"
     )

@@ -133,7 +133,7 @@ def stale_mapping_job(spark: SparkSession, data_dir: str, now: str = "2025-07-01
     return repaired
 
 
-def search_recordings(spark: SparkSession, data_dir: str, k: int = 10, threshold: float = 0.7) -> DataFrame:
+def search_recordings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Search the canonical recordings with every submitted text as a query
     (title followed by artist credit), best ``k`` per text id."""
     from pyspark.sql import functions as F
@@ -148,4 +148,4 @@ def search_recordings(spark: SparkSession, data_dir: str, k: int = 10, threshold
     queries = t.msid_texts.select(
         F.col("recording_msid").alias("query_id"), F.concat_ws(" ", "recording", "artist_credit").alias("text")
     )
-    return search.search(queries, rows, k, threshold)
+    return search.search(queries, rows, k)

@@ -10,12 +10,20 @@ from playtrail.functions.columns import ts_lit
 from playtrail.operators import catalog, listen_log, submissions
 from playtrail.session import checkpoint_dir
 from playtrail.sources import sinks
+from playtrail.sources.listen_keys import LISTEN_KEY, ListenKeys
 from playtrail.sources.sinks import mark_complete, new_run_id, stored
 from playtrail.sources.tables import LISTEN_COLUMNS, Tables
 
 
-def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return submissions.validate_submissions(Tables(spark, data_dir).listen_payloads)
+def validate_submissions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The verdict on every submission, stored with its body.
+
+    Valid submissions lie in one folder, ready for ingest, and rejected ones
+    with their reasons in another.
+    """
+    base = out or f"{checkpoint_dir(spark)}/validated"
+    verdicts = submissions.validate_submissions(Tables(spark, data_dir).listen_payloads, "received_at", "body")
+    return sinks.published(verdicts, base, ["valid"]).drop("received_at", "body")
 
 
 def assigned_listens(t: Tables) -> DataFrame:
@@ -24,20 +32,51 @@ def assigned_listens(t: Tables) -> DataFrame:
     return listen_log.assign_msids(valid, t.msid_texts)
 
 
-def assign_msids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assigned_listens(Tables(spark, data_dir)).select("payload_id", "recording_msid", "is_new")
+def assign_msids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Text ids of all valid submissions; text seen for the first time is stored as rows for the text table."""
+    t = Tables(spark, data_dir)
+    base, run = out or f"{checkpoint_dir(spark)}/assigned", new_run_id()
+    assigned = stored(assigned_listens(t), f"{base}/listens", run)
+    stored(listen_log.new_text_rows(assigned).select(*t.msid_texts.columns), f"{base}/texts", run)
+    mark_complete(spark, base, run)
+    return assigned.select("payload_id", "recording_msid", "is_new")
 
 
-def dedupe_new_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_new_listens(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Submitted listens that the log doesn't hold yet, stored by month for it to take in."""
     t = Tables(spark, data_dir)
-    fresh = listen_log.dedupe_new_listens(assigned_listens(t), t.listens)
-    return fresh.select("payload_id", "listened_at", "user_id", "recording_msid")
+    fresh = listen_log.dedupe_new_listens(assigned_listens(t), t.listens).withColumnsRenamed({"received_at": "created", "track_name": "recording_name"})
+    columns = ["payload_id", *[c for c in LISTEN_COLUMNS if c in fresh.columns]]
+    added = sinks.published(by_month(fresh.select(*columns)), out or f"{checkpoint_dir(spark)}/new-listens", ["year", "month"])
+    return added.select("payload_id", "listened_at", "user_id", "recording_msid")
 
 
 def user_listen_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Every user's totals, stored for later runs to add to."""
+    """Every user's totals, counted anew and stored with the keys of all listens, for later runs to add to."""
     t = Tables(spark, data_dir)
-    return sinks.published(listen_log.user_listen_totals(t.listens, t.users), out or f"{checkpoint_dir(spark)}/totals")
+    base, run = out or f"{checkpoint_dir(spark)}/totals", new_run_id()
+    totals = stored(listen_log.user_listen_totals(t.listens, t.users), base, run)
+    ListenKeys(spark, f"{base}/keys/{run}").add(t.listens, "first")
+    mark_complete(spark, base, run)
+    return totals
+
+
+def add_to_listen_totals(spark: SparkSession, listens: DataFrame, part: str, base: str) -> DataFrame:
+    """Stored totals after some more listens, of which only those not counted before add anything.
+
+    ``part`` names the delivery.  One that was added before changes nothing,
+    so a run that stopped midway is simply started again.
+    """
+    first = sinks.latest_run(spark, base)
+    if first is None:
+        raise ValueError(f"no totals were counted under {base}")
+    later, keys = f"{base}/since/{first}", ListenKeys(spark, f"{base}/keys/{first}")
+    if sinks.latest_run(spark, later, part) is None:
+        newest = sinks.latest_run(spark, later, None)
+        before = spark.read.parquet(f"{later}/runs/{newest}" if newest else f"{base}/runs/{first}")
+        sinks.published(listen_log.fold_totals(before, keys.unseen(listens.select(*LISTEN_KEY), part)), later, parts=[part])
+    keys.add(keys.unseen(listens.select(*LISTEN_KEY), part), part)
+    return spark.read.parquet(f"{later}/runs/{sinks.latest_run(spark, later, None)}")
 
 
 def apply_listen_deletes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

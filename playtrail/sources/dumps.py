@@ -11,11 +11,13 @@ the full dump they follow, so loading that dump again loses none of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import io
+import itertools
+from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,7 +119,7 @@ def append_incremental_dumps(spark: SparkSession, base: str, increments: DataFra
     if not ids:
         return []
     folder = f"{base.rstrip('/')}/increments/{full[0]}/{new_run_id()}"
-    with_partitions(fresh).write.partitionBy("year", "month").parquet(folder)
+    with_partitions(fresh).hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(folder)
     _record(spark.createDataFrame([(i, "incremental", full[0], folder) for i in ids], "dump_id string, dump_type string, full_dump string, folder string"), base)
     return ids
 
@@ -235,26 +237,19 @@ def export_listens_json_lines(listens: DataFrame) -> DataFrame:
     )
 
 
-def _decompress_udf():
-    """Whole-file decompression (zstd, gzip or plain) inside the task that holds the file."""
-    from pyspark.sql.functions import pandas_udf
-    from pyspark.sql.types import StringType
+LINES_AT_ONCE = 10_000
 
-    def decode(paths: pd.Series, contents: pd.Series) -> pd.Series:
-        import gzip
 
-        import zstandard
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of zstd files, in batches of bounded size; no file is ever unpacked as a whole."""
+    import zstandard
 
-        def one(path, data):
-            if path.endswith(".zst"):
-                data = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read()
-            elif path.endswith(".gz"):
-                data = gzip.decompress(data)
-            return data.decode("utf-8")
-
-        return pd.Series([one(p, d) for p, d in zip(paths, contents)])
-
-    return pandas_udf(decode, StringType())
+    for batch in batches:
+        for path, content in zip(batch.column(0), batch.column(1)):
+            reader = zstandard.ZstdDecompressor().stream_reader(pa.py_buffer(content.as_buffer()), read_across_frames=True)
+            lines = io.TextIOWrapper(reader, encoding="utf-8", newline="\n")
+            while some := list(itertools.islice(lines, LINES_AT_ONCE)):
+                yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * len(some)), pa.array([x.rstrip("\n") for x in some])], names=["path", "line"])
 
 
 def import_history_files(spark: SparkSession, path: str) -> DataFrame:
@@ -263,13 +258,15 @@ def import_history_files(spark: SparkSession, path: str) -> DataFrame:
     Columns are the listen time in epoch seconds, a comma list of credited
     artist ids, the release id and the recording id.  The user id is the file
     name without extensions (or the value of a ``user_id=`` folder holding the
-    file) and stays text, as in the historical corpus.  Each file is read and
-    decompressed by one task; lines are then split with Spark functions.
+    file) and stays text, as in the historical corpus.  Spark reads gzip and
+    plain files line by line; zstd files are held compressed by one task and
+    unpacked as a stream.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    files = files.where(~F.element_at(F.split("path", "/"), -1).rlike(r"^[._]"))
-    text = files.select("path", _decompress_udf()(F.col("path"), F.col("content")).alias("text"))
-    lines = text.select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line") != "")
+    files = spark.read.option("recursiveFileLookup", "true")
+    name = F.element_at(F.split("path", "/"), -1)
+    text = files.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")).where(~F.col("path").endswith(".zst"))
+    packed = files.option("pathGlobFilter", "*.zst").format("binaryFile").load(path).select("path", "content")
+    lines = text.unionByName(packed.mapInArrow(_unpacked, "path string, line string")).where(~name.rlike(r"^[._]") & (F.col("line") != ""))
     parts = lines.select("path", F.split("line", "\t").alias("f"))
     folder_user = F.regexp_extract("path", r"/user_id=([^/]+)/", 1)
     stem = F.regexp_extract(F.element_at(F.split("path", "/"), -1), r"^([^.]+)", 1)

@@ -10,7 +10,7 @@ run can simply be retried under a new id.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -40,7 +40,12 @@ def write_run(
 
 
 def stored(df: DataFrame, base: str, run_id: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as a run of ``base`` and return it read back."""
+    """Write ``df`` as a run of ``base`` and return it read back.
+
+    Rows are gathered by partition first: each gets one file, or a few where it is large.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     return df.sparkSession.read.parquet(write_run(df, base, run_id, partition_by))
 
 
@@ -74,15 +79,45 @@ def mark_complete(spark: SparkSession, base: str, run_id: str, parts: Sequence[s
     ledger.coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/ledger")
 
 
-def latest_run(spark: SparkSession, base: str, part: str = "all") -> str | None:
-    """The newest completed run id of a part, or None."""
+def latest_run(spark: SparkSession, base: str, part: str | None = "all") -> str | None:
+    """The newest completed run id of a part, or of any part if that is None; None if there is no run."""
     ledger = read_if_stored(spark, f"{base.rstrip('/')}/ledger")
     if ledger is None:
         return None
-    row = ledger.where(F.col("part") == part).orderBy(F.col("completed_at").desc(), F.col("run_id").desc()).first()
+    row = (ledger if part is None else ledger.where(F.col("part") == part)).orderBy(F.col("completed_at").desc(), F.col("run_id").desc()).first()
     return row["run_id"] if row else None
 
 
+class Stages:
+    """The finished stages of a job's runs, so that a run that stopped goes on where it was.
+
+    A run that isn't finished is taken up again; otherwise a new one begins.
+    """
+
+    def __init__(self, spark: SparkSession, base: str) -> None:
+        self.spark = spark
+        self.path = f"{base.rstrip('/')}/stages"
+        ledger = read_if_stored(spark, self.path)
+        rows = [] if ledger is None else ledger.orderBy("run_id").collect()
+        last = rows[-1]["run_id"] if rows else None
+        self.done = {r["stage"]: r["result"] for r in rows if r["run_id"] == last}
+        if last is None or "finished" in self.done:
+            last, self.done = new_run_id(), {}
+        self.run_id = last
+
+    def once(self, stage: str, work: Callable[[], str]) -> str:
+        """The result of a stage, such as the path it wrote; it is worked out unless this run has it."""
+        if stage not in self.done:
+            result = work()
+            row = self.spark.createDataFrame([(self.run_id, stage, result)], "run_id string, stage string, result string")
+            row.coalesce(1).write.mode("append").parquet(self.path)
+            self.done[stage] = result
+        return self.done[stage]
+
+    def finish(self) -> None:
+        self.once("finished", lambda: "")
+
+
 def read_latest(spark: SparkSession, base: str, part: str = "all", fmt: str = "parquet") -> DataFrame | None:
     run = latest_run(spark, base, part)
     if run is None:

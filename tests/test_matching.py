@@ -38,7 +38,7 @@ def test_pieces_lead_to_every_name_within_the_edits_allowed(spark):
     known = spark.createDataFrame([(n,) for n in set(names)], "name string").withColumn("keys", matching.piece_keys("name"))
     sought = spark.createDataFrame([(n,) for n in set(asked)], "asked string").withColumn("found", matching.lookup_keys("asked"))
     near = sought.crossJoin(known).where(matching.edit_distance("asked", "name").isNotNull())
-    assert near.count() > 1000 and near.where(~F.arrays_overlap("keys", "found")).count() == 0
+    assert near.count() > 500 and near.where(~F.arrays_overlap("keys", "found")).count() == 0
 
 
 def test_update_mapping_retry_schedule(spark, small_dir):

@@ -1,7 +1,9 @@
-"""Trigram search: the prefix-filtered join must return exactly what scoring every pair returns."""
+"""Trigram search: the search must return exactly what scoring every pair returns."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def brute_force(spark, queries, rows, k, threshold):
             if not ds:
                 continue
             j = len(qs & ds) / len(qs | ds)
-            if j >= threshold:
+            if j > 0 and j >= threshold:
                 hits.append((-j, r.release_rank, r.recording_mbid, r.release_mbid))
         hits.sort()
         for i, h in enumerate(hits[:k]):
@@ -48,7 +50,7 @@ def as_set(df):
     return {(r.query_id, r.rank, r.recording_mbid, r.release_mbid, round(r.similarity, 9)) for r in df.collect()}
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+@pytest.mark.parametrize("threshold", [0.0, 0.3, 0.5, 0.8])
 def test_search_equals_brute_force_on_made_up_rows(spark, threshold):
     # Made-up catalog and queries: typos, accents, a word shared by everything, empty and null fields, repeats.
     rows = spark.createDataFrame(
@@ -77,7 +79,7 @@ def test_search_equals_brute_force_on_made_up_rows(spark, threshold):
         ],
         "query_id string, text string",
     )
-    got = as_set(search.search(queries, rows, k=3, threshold=threshold))
+    got = as_set(search.search(queries, rows, k=3, least=threshold))
     assert got == brute_force(spark, queries, rows, 3, threshold)
     if threshold == 0.5:
         top = {(q, rk): rec for q, rk, rec, _, _ in got}
@@ -97,8 +99,30 @@ def test_search_equals_brute_force_on_tables(spark, small_dir):
     queries = t.msid_texts.select(
         F.col("recording_msid").alias("query_id"), F.concat_ws(" ", "recording", "artist_credit").alias("text")
     )
-    got = as_set(catalog_plans.search_recordings(spark, small_dir, k=5, threshold=0.4))
-    want = brute_force(spark, queries, rows, 5, 0.4)
+    got = as_set(catalog_plans.search_recordings(spark, small_dir, k=5))
+    want = brute_force(spark, queries, rows, 5, 0.0)
     assert got == want
     assert len(got) > 0
 
+
+def test_a_typo_in_each_short_name_is_found(spark):
+    # Made-up catalog and query.
+    names = [("m1", "r1", "Hello", "Adele", 1), ("m2", "r2", "Yellow Hills", "Adrian", 2), ("m3", "r3", "Held", "Dale", 3)]
+    rows = spark.createDataFrame(names, "recording_mbid string, release_mbid string, recording_name string, artist_credit_name string, release_rank int")
+    got = search.search(spark.createDataFrame([("q", "Hello Adale")], "query_id string, text string"), rows).collect()
+    assert [r.recording_mbid for r in got if r.rank == 1] == ["m1"]
+    assert search.search(spark.createDataFrame([("q", "?!")], "query_id string, text string"), rows).count() == 0
+    assert search.search(spark.createDataFrame([("q", "Hello")], "query_id string, text string"), rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [40, 65_536])
+def test_bounds_lose_no_row(spark, monkeypatch, size):
+    monkeypatch.setattr(search, "TILE_TEXTS", size)
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choice("abcde") for _ in range(rng.randrange(1, 9)))
+    rows = spark.createDataFrame(
+        [(f"m{k}", f"r{k % 7}", " ".join(word() for _ in range(rng.randrange(1, 5))), word(), k % 5) for k in range(300)],
+        "recording_mbid string, release_mbid string, recording_name string, artist_credit_name string, release_rank int",
+    )
+    queries = spark.createDataFrame([(f"q{k}", " ".join(word() for _ in range(rng.randrange(1, 6)))) for k in range(80)], "query_id string, text string")
+    assert as_set(search.search(queries, rows, k=4)) == brute_force(spark, queries, rows, 4, 0.0)
