@@ -59,17 +59,22 @@ def test_activity_sums_to_listens(spark, small_dir):
     assert got <= charts_total
 
 
-def test_blocked_user_similarity_is_independent_of_block_size(spark, small_dir):
+def test_user_similarity_is_independent_of_its_split(spark, small_dir, monkeypatch):
     from playtrail.functions.periods import latest_listen
+    from playtrail.operators import similarity
     from playtrail.operators.recommend import interaction_matrix
-    from playtrail.operators.similarity import similar_users
+
+    similar_users = similarity.similar_users
 
     t = Tables(spark, small_dir)
     matrix = interaction_matrix(t.listens, latest_listen(t.listens))
     one = similar_users(matrix, block_users=100000)
     many = similar_users(matrix, block_users=5)
-    assert Counter(spark_rows(one)) == Counter(spark_rows(many))
-    assert one.count() > 0
+    first = Counter(spark_rows(one))
+    assert first == Counter(spark_rows(many)) and first
+    for few in (0, 3, 1_000_000):
+        monkeypatch.setattr(similarity, "PAIRED_LISTENERS", few)
+        assert first == Counter(spark_rows(similar_users(matrix, block_users=20)))
 
 
 def test_user_name_similarity_matches_plain_jaccard(spark):
