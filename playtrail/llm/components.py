@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from playtrail.llm.workspace import Workspace
 
 
+# Links that one task can hold with ease (16 MB); more are joined by passes over all of them.
+TASK_LINKS = 1 << 20
+
+
 def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of the links (a, b), sorted, and for each the least node that it reaches."""
     nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -40,13 +44,16 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """One row (``node``, ``root``) for every linked node but the least of its component.
 
     ``root`` is the least node of the component.  Links may repeat and point
-    either way.  Each partition first thins its own links, then two steps
-    alternate until every node points at one root and no root points on: hand
-    a node's larger neighbours to its least neighbour, then its smaller ones.
-    The number of passes grows with the logarithm of the longest chain.
+    either way.  Each partition first thins its own links.  Up to a million
+    links are then finished in one task.  For more, two steps alternate until
+    every node points at one root and no root points on: hand a node's larger
+    neighbours to its least neighbour, then its smaller ones.  The number of
+    passes grows with the logarithm of the longest chain.
     """
     work = Workspace(links.sparkSession)
     edges = work.keep(links.select(F.col(a).cast("long").alias("node"), F.col(b).cast("long").alias("root")).dropna().mapInArrow(_thinned, "node long, root long"))
+    if edges.count() <= TASK_LINKS:
+        return work.keep(edges.coalesce(1).mapInArrow(_thinned, "node long, root long"))
     while True:
         odd = edges.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
         on = edges.select(F.col("root").alias("node")).join(edges.select("node"), "node", "left_semi")

@@ -128,8 +128,8 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs whose whole shingle sets have a similarity of 0.75 or more."""
-    left = pairs.select("a", "b").join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
-    whole = left.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b").select("a", "b", "x", "y")
+    left = pairs.select("a", "b").join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")).hint("merge"), "a")
+    whole = left.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")).hint("merge"), "b").select("a", "b", "x", "y")
     return whole.mapInArrow(_linked, "a long, b long")
 
 
@@ -250,14 +250,14 @@ def crowded_links(texts: DataFrame, sets: DataFrame, roots: DataFrame, work: Wor
     mixed = places.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("key")
     members = work.keep(places.join(mixed, "key", "left_semi"))
     looks = sets.select("doc_id", "n_shingles", sketch().alias("sketch"))
-    alike = tiles(members).join(looks, "doc_id").groupBy(*TILE).applyInArrow(_alike, "a long, b long")
+    alike = tiles(members).join(looks.hint("merge"), "doc_id").groupBy(*TILE).applyInArrow(_alike, "a long, b long")
     regions = connected_components(alike, "a", "b")
     work.drop(members)
 
     inside = regions.unionByName(regions.select(F.col("root").alias("node"), "root").distinct()).select(F.col("node").alias("doc_id"), F.col("root").alias("key"))
     shingled = work.keep(whole_sets(texts, sets, inside.select("doc_id")).select("doc_id", "hashes"))
     members = inside.join(sets.select("doc_id", F.col("n_shingles").alias("size")), "doc_id").join(by_doc, "doc_id", "left").select("key", "doc_id", component, "size")
-    found = work.keep(tiles(members).join(shingled, "doc_id").groupBy(*TILE).applyInArrow(_tile_links, "a long, b long"))
+    found = work.keep(tiles(members).join(shingled.hint("merge"), "doc_id").groupBy(*TILE).applyInArrow(_tile_links, "a long, b long"))
     work.drop(shingled)
     return found
 
@@ -271,31 +271,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a null id take part in no link and are kept; rows that repeat an id get
     equal results.  Other columns are left out.
 
-    Equal sets are first merged, so copies cost nothing.  Of the candidates,
-    each document's most similar one is confirmed first; the rest only matter
-    where they would join two components, and only those are confirmed then.
-    A last search covers the sets that neighbours alone did not bring together.
+    Equal sets are first merged, so copies cost nothing.  Each set is then
+    compared with the neighbour that looks most like it, which joins most
+    groups of edited copies.  A last search covers all that this leaves apart.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     work = Workspace(docs.sparkSession)
     signed = work.keep(texts.mapInArrow(_signed, "doc_id long, n_shingles long, set_key long, signature binary"))
     sets = signed.where("n_shingles > 0").groupBy("set_key", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id")).dropna(subset=["doc_id"])
     sets = work.keep(sets)
-    pairs = work.keep(candidate_pairs(sets))
-    full = work.keep(whole_sets(texts, sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
-
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a"))
-    first = work.keep(confirmed(best, full))
-    roots = connected_components(first, "a", "b")
-    open_pairs = (
-        pairs.join(best.select("a", "b"), ["a", "b"], "left_anti")
-        .join(roots.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a", "left")
-        .join(roots.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b", "left")
-        .where("coalesce(root_a, a) != coalesce(root_b, b)")
-    )
-    links = first.unionByName(confirmed(open_pairs, full)).unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
-    roots = connected_components(links, "a", "b")
-    work.drop(pairs, full, first)
+    best = work.keep(candidate_pairs(sets).groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")))
+    full = work.keep(whole_sets(texts, sets, best.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
+    roots = connected_components(confirmed(best, full), "a", "b")
+    work.drop(best, full)
     apart = crowded_links(texts, sets, roots, work)
     roots = connected_components(apart.unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b"))), "a", "b")
 

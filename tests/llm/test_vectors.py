@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from playtrail.llm import top_products, vector_duplicates
+from playtrail.llm import components as connected, top_products, vector_duplicates
 from tests.llm.test_documents import components
 
 VECTORS = "vec_id long, embedding array<float>, label int, vector string, key string"
@@ -65,3 +65,14 @@ def test_top_products_with_few_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, -1.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in top_products.top_products(few, "vec_id % 50 = 0", 5).collect()] == [(0, 1, 1, 1)]
     assert top_products.top_products(few.limit(0), "vec_id % 50 = 0", 5).count() == 0
+
+
+@pytest.mark.parametrize("at_once", [1 << 20, 0])
+def test_components_of_long_chains(spark, monkeypatch, at_once):
+    monkeypatch.setattr(connected, "TASK_LINKS", at_once)
+    rng = np.random.default_rng(3)
+    links = [(k, k + 1) for k in range(0, 60)] + [(int(a), int(b)) for a, b in rng.integers(100, 400, (150, 2))] + [(None, 5)]
+    rng.shuffle(links)
+    got = {r.node: r.root for r in connected.connected_components(spark.createDataFrame([tuple(x) for x in links], "a long, b long").repartition(5), "a", "b").collect()}
+    want = components(400, [x for x in links if None not in x])
+    assert got == {k: root for k, root in enumerate(want) if root != k}
