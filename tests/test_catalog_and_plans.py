@@ -110,3 +110,9 @@ def test_area_walk_finds_nearest_country(spark):
             seen.add(cur)
             cur = parent[cur]
         assert codes[a] == want, a
+
+
+def test_area_walk_over_many_areas(spark):
+    areas = spark.range(5000).selectExpr("id AS area_id", "IF(id > 0, id - 1, NULL) AS parent_id", "IF(id % 1000 = 0, concat('C', id DIV 1000), NULL) AS country_code")
+    codes = catalog_ops.area_countries(areas)
+    assert codes.count() == 5000 and codes.where("country_code = concat('C', area_id DIV 1000)").count() == 5000
