@@ -7,11 +7,8 @@ trigram sets; each query keeps its ``k`` best rows, ties going to the more
 preferred release.
 
 Queries and catalog meet in tiles of bounded size.  In a tile, each trigram
-lists the rows that hold it.  A query reads the lists of its rarest trigrams
-first.  Rows that are on none of them can share only the trigrams still
-unread, which bounds their similarity; once that lies below the k-th best row,
-the long lists of common trigrams are never read, and only rows already seen
-are completed.
+lists the rows that hold it; a common one marks them in a vector over all rows
+instead, which is much faster to add up than a long list.
 """
 
 from __future__ import annotations
@@ -27,8 +24,10 @@ from playtrail.operators.matching import prepare
 TOP_K = 10
 # Texts on each side of a tile.
 TILE_TEXTS = 65_536
-# Shares of a query's trigrams after which the bound is looked at.
-STOPS = (0.25, 0.5, 0.75, 1.0)
+# A trigram held by more than one row in so many is common.
+COMMON = 32
+# Rows of which only the most similar one is looked at to find a bound for the k-th best.
+RUN = 64
 FOUND = ["recording_mbid", "release_mbid", "recording_name", "artist_credit_name", "release_rank"]
 
 
@@ -47,41 +46,34 @@ class TrigramLists:
 
     def __init__(self, grams: pa.ListArray):
         self.sizes = grams.value_lengths().to_numpy()
-        self.ends = np.cumsum(self.sizes)
-        self.flat = grams.flatten().to_numpy()
-        self.held, at = np.unique(self.flat, return_inverse=True)
+        self.held, at = np.unique(grams.flatten().to_numpy(), return_inverse=True)
         self.rows = np.repeat(np.arange(len(self.sizes)), self.sizes)[np.argsort(at, kind="stable")]
         self.upto = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(self.held)))])
+        # No row shares more trigrams than it has, so this type holds every count.
+        self.count = np.min_scalar_type(self.sizes.max())
+        self.marks = {g: self.marked(g) for g in np.flatnonzero(np.diff(self.upto) * COMMON > len(self.sizes)).tolist()}
 
-    def shared(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """How many trigrams of a query each of some rows holds."""
-        starts = self.ends[rows] - self.sizes[rows]
-        at = np.repeat(starts - np.cumsum(self.sizes[rows]) + self.sizes[rows], self.sizes[rows]) + np.arange(self.sizes[rows].sum())
-        return np.bincount(np.repeat(np.arange(len(rows)), self.sizes[rows]), np.isin(self.flat[at], query), len(rows)).astype(np.int64)
+    def marked(self, gram: int) -> np.ndarray:
+        marks = np.zeros(len(self.sizes), self.count)
+        marks[self.rows[self.upto[gram] : self.upto[gram + 1]]] = 1
+        return marks
 
     def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k rows most similar to a set of trigrams, best first, and their similarity."""
         place = np.minimum(np.searchsorted(self.held, query), len(self.held) - 1)
-        place = place[self.held[place] == query]
-        if not len(place):
-            return np.empty(0, np.int64), np.empty(0)
-        place = place[np.argsort(self.upto[place + 1] - self.upto[place], kind="stable")]
-        n = len(query)
-        for stop in sorted({int(np.ceil(share * len(place))) for share in STOPS}):
-            counts = np.bincount(np.concatenate([self.rows[self.upto[g] : self.upto[g + 1]] for g in place[:stop]]), minlength=len(self.sizes))
-            seen = np.flatnonzero(counts)
-            unread = len(place) - stop
-            least = counts[seen] / (n + self.sizes[seen] - counts[seen])
-            kth = np.partition(least, len(least) - k)[len(least) - k] if len(least) >= k else 0.0
-            if not unread or unread / n < kth:
-                break
-        if unread:
-            most = counts[seen] + unread
-            seen = seen[most / np.maximum(n + self.sizes[seen] - most, most) >= kth]
-            shared = self.shared(seen, query)
-            least = shared / (n + self.sizes[seen] - shared)
-        order = np.lexsort((seen, -least))[:k]
-        return seen[order], least[order]
+        shared = np.zeros(len(self.sizes), self.count)
+        for gram in place[self.held[place] == query].tolist():
+            if gram in self.marks:
+                shared += self.marks[gram]
+            else:
+                shared[self.rows[self.upto[gram] : self.upto[gram + 1]]] += 1
+        alike = shared / (len(query) + self.sizes - shared)
+        # The k-th best of the runs' best rows is no better than the k-th best row.
+        tops = np.maximum.reduceat(alike, np.arange(0, len(alike), RUN))
+        least = np.partition(tops, len(tops) - k)[len(tops) - k] if len(tops) >= k else 0.0
+        seen = np.flatnonzero((alike >= least) & (shared > 0))
+        order = np.lexsort((seen, -alike[seen]))[:k]
+        return seen[order], alike[seen[order]]
 
 
 def _tile(k: int):
@@ -118,11 +110,14 @@ def search(queries: DataFrame, catalog: DataFrame, k: int = TOP_K, least: float
     rows = catalog.select(*FOUND, hashed(prepare(F.concat_ws(" ", "recording_name", "artist_credit_name"))).alias("grams")).where("size(grams) > 0")
 
     blocks = -(-rows.count() // TILE_TEXTS)
-    parts = max(-(-queries.count() // TILE_TEXTS), -(-queries.sparkSession.sparkContext.defaultParallelism // max(blocks, 1)))
+    parts = max(-(-queries.count() // TILE_TEXTS), -(-2 * queries.sparkSession.sparkContext.defaultParallelism // max(blocks, 1)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
     left = texts.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int")).withColumn("block", every(blocks))
     right = rows.withColumn("of", F.pmod(F.xxhash64("recording_mbid", "release_mbid"), F.lit(max(blocks, 1))).cast("int")).withColumn("to", every(parts))
     kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in FOUND)
+    # Tiles are small but take long, so they are dealt out by number; by size, Spark would put many into one task.
+    tasks = 4 * parts * max(blocks, 1)
+    left, right = left.repartition(tasks, "part", "block"), right.repartition(tasks, "to", "of")
     found = left.groupBy("part", "block").cogroup(right.groupBy("to", "of")).applyInArrow(_tile(k), f"{kinds}, key string, similarity double")
 
     order = [F.desc("similarity"), F.asc("release_rank"), F.asc("recording_mbid"), F.asc("release_mbid")]

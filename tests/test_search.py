@@ -126,3 +126,12 @@ def test_bounds_lose_no_row(spark, monkeypatch, size):
     )
     queries = spark.createDataFrame([(f"q{k}", " ".join(word() for _ in range(rng.randrange(1, 6)))) for k in range(80)], "query_id string, text string")
     assert as_set(search.search(queries, rows, k=4)) == brute_force(spark, queries, rows, 4, 0.0)
+
+
+def test_tiles_are_spread_over_tasks(spark):
+    # Made-up catalog and queries, small enough for one task by their size.
+    rows = spark.range(50).selectExpr("'m' || id AS recording_mbid", "'r' AS release_mbid", "'Song ' || id AS recording_name", "'Band' AS artist_credit_name", "1 AS release_rank")
+    queries = spark.range(200).selectExpr("'q' || id AS query_id", "'song ' || id AS text")
+    found = search.search(queries, rows, k=1)
+    assert found.count() == 200
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
