@@ -33,3 +33,13 @@ def test_best_recordings_of_each_user(spark, trained, monkeypatch, tiles, at_onc
         assert [score for _, _, score in rows] == pytest.approx(best, abs=1e-5)
         kept = [name for _, name, _ in rows if name in alike]
         assert kept == alike[: len(kept)]
+
+
+def test_playlists_gather_tracks_by_user_once(spark):
+    scored = spark.createDataFrame([(1, "a", 3.0), (1, "b", 2.0), (1, "c", 1.0), (2, "a", 1.0)], "user_id long, recording_mbid string, score double")
+    recordings = spark.createDataFrame([("a", ["x"]), ("b", ["x"]), ("c", ["x", "y"])], "recording_mbid string, artist_mbids array<string>")
+    unwanted = spark.createDataFrame([(1, "a"), (3, "b")], "user_id long, recording_mbid string")
+    picked = recommend.diversify_playlist(scored, recordings, "seed", per_artist=1, without=unwanted)
+    assert sorted((r.user_id, r.recording_mbid) for r in picked.collect()) == [(1, "b"), (1, "c"), (2, "a")]
+    plan = picked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "hashpartitioning(user_id" in plan and "artist_mbid" not in "".join(x for x in plan.splitlines() if "Exchange" in x)
