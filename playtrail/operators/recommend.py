@@ -31,6 +31,8 @@ GRID_ALPHAS = [3.0]
 SPLIT_SEED = 45
 TRAIN_FRACTION = 5.0 / 6.0
 FOLDS = 2
+# Models fitted at a time; one alone has too few tasks to keep a cluster busy.
+FITS_AT_ONCE = 4
 RECOMMENDATIONS_PER_USER = 1000
 PLAYLIST_SIZE = 50
 PER_ARTIST = 2
@@ -116,7 +118,7 @@ def train_recommender(weights: DataFrame) -> tuple[DataFrame, ALSModel, float]:
         .build()
     )
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="transformed_listencount", predictionCol="prediction")
-    cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator, numFolds=FOLDS, seed=SPLIT_SEED)
+    cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator, numFolds=FOLDS, seed=SPLIT_SEED, parallelism=FITS_AT_ONCE)
     fitted = cv.fit(train)
     rows = []
     for params, metric in zip(grid, fitted.avgMetrics):
