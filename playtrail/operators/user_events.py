@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.columns import ts_lit
-from playtrail.functions.ranking import group_row_number
 
 # Posts that reach their author and all who follow the author.
 PUBLIC_POSTS = ["recording_pin", "recording_recommendation", "review"]
@@ -66,25 +65,51 @@ def hidden_posts(events: DataFrame) -> DataFrame:
     return hides.join(events.where(F.col("event_type").isin(HIDEABLE)).select("event_id"), "event_id", "left_semi").distinct()
 
 
+# An author's followers are served in blocks of about so many.
+FOLLOWERS_AT_ONCE = 200
+
+
+def delivered(posts: DataFrame, readers: DataFrame) -> DataFrame:
+    """Posts once for each reader of their author; ``readers`` holds ``user_id`` and ``author_id``.
+
+    A few small posts can become very many rows, so their author's readers are
+    dealt to blocks, and the number of tasks doesn't follow the size of what they read.
+    """
+    blocks = readers.groupBy("author_id").agg(F.ceil(F.count(F.lit(1)) / FOLLOWERS_AT_ONCE).alias("blocks"))
+    served = posts.join(blocks, "author_id").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    dealt = readers.join(blocks, "author_id").select("user_id", "author_id", F.pmod(F.xxhash64("user_id"), "blocks").alias("block"))
+    tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return served.repartition(tasks, "author_id", "block").join(dealt.hint("shuffle_hash"), ["author_id", "block"]).drop("block")
+
+
 def event_feed(events: DataFrame, follows: DataFrame, users: DataFrame, before) -> DataFrame:
     """All posts created ``before`` a time that reach each account, newest first.
 
     Public posts reach their author and the author's followers, others only
     those they are addressed to.  A post reaches an account once.  Hidden
-    posts stay, flagged.  ``pos`` numbers an account's posts from 1; months
-    are numbered apart, so nobody's whole feed is sorted in one task.
+    posts stay, flagged.  ``pos`` numbers an account's posts from 1.
+
+    Posts of a much-followed author meet the followers in blocks, in many
+    tasks.  Each post then moves once, to its reader's month, where it is
+    numbered and flagged; nobody's whole feed is sorted in one task.
     """
-    known = events.where(F.col("created") < ts_lit(before))
-    public = known.where(F.col("event_type").isin(PUBLIC_POSTS)).select("event_id", F.col("user_id").alias("author_id"))
-    followers = follows.where(F.col("relationship_type") == "follow").select("user_0", "user_1").distinct()
-    reached = (
-        public.join(followers, F.col("author_id") == F.col("user_1")).select(F.col("user_0").alias("user_id"), "event_id")
-        .unionByName(public.select(F.col("author_id").alias("user_id"), "event_id"))
-        .unionByName(addressed_to(known))
+    known = events.where(F.col("created") < ts_lit(before)).withColumn("month", F.date_trunc("month", "created"))
+    posts = known.select("event_id", "event_type", F.col("user_id").alias("author_id"), "created", "month")
+    public, accounts = posts.where(F.col("event_type").isin(PUBLIC_POSTS)), users.select("user_id").distinct()
+    followers = follows.where(F.col("relationship_type") == "follow").select(F.col("user_0").alias("user_id"), F.col("user_1").alias("author_id"))
+    authors = public.select(F.col("author_id").alias("user_id"), "author_id")
+    readers = followers.unionByName(authors).distinct().join(accounts, "user_id", "left_semi")
+    addressed = addressed_to(known).join(accounts, "user_id", "left_semi").join(posts, "event_id")
+
+    monthly = public.groupBy("author_id", "month").agg(F.count(F.lit(1)).alias("n")).join(readers, "author_id").select("user_id", "month", "n")
+    sizes = monthly.unionByName(addressed.select("user_id", "month", F.lit(1).alias("n"))).groupBy("user_id", "month").agg(F.sum("n").alias("n"))
+    newer = sizes.select("user_id", "month", (F.sum("n").over(Window.partitionBy("user_id").orderBy(F.desc("month"))) - F.col("n")).alias("newer"))
+
+    # A hidden post is preceded by a mark, which isn't numbered.
+    marks = hidden_posts(known).join(posts.select("event_id", "created", "month"), "event_id").withColumn("mark", F.col("event_id"))
+    rows = delivered(public, readers).unionByName(addressed).unionByName(marks, allowMissingColumns=True)
+    so_far = Window.partitionBy("user_id", "month").orderBy(F.desc("created"), F.desc("event_id"), F.desc_nulls_last("mark")).rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.withColumn("place", F.count_if(F.col("mark").isNull()).over(so_far)).withColumn("hidden", F.last("mark", ignorenulls=True).over(so_far).eqNullSafe(F.col("event_id")))
+    return placed.where("mark is null").join(newer, ["user_id", "month"]).select(
+        "user_id", (F.col("newer") + F.col("place")).cast("int").alias("pos"), "event_id", "event_type", "author_id", "created", "hidden"
     )
-    reached = reached.join(users.select("user_id"), "user_id", "left_semi").distinct()
-    posts = known.select("event_id", "event_type", F.col("user_id").alias("author_id"), "created")
-    flags = hidden_posts(known).withColumn("hidden", F.lit(True))
-    feed = reached.join(posts, "event_id").join(flags, ["user_id", "event_id"], "left")
-    placed = group_row_number(feed, ["user_id"], [F.desc("created"), F.desc("event_id")], "pos", F.date_trunc("month", "created"), chunk_ascending=False)
-    return placed.select("user_id", F.col("pos").cast("int").alias("pos"), "event_id", "event_type", "author_id", "created", F.coalesce("hidden", F.lit(False)).alias("hidden"))

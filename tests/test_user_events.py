@@ -1,5 +1,6 @@
 """Blocks and pins on events made up for the test, with the rows expected of them."""
 
+from collections import Counter
 from datetime import datetime
 
 from playtrail.operators import user_events
@@ -25,3 +26,11 @@ def test_pins(spark):
     follows = spark.createDataFrame([(1, 3, "follow", day(1)), (1, 2, "follow", day(1)), (2, 1, "follow", day(20))], "user_0 long, user_1 long, relationship_type string, created timestamp")
     got = sorted((r.user_id, r.pinned_by, r.event_id, r.pinned_until.day, r.current) for r in user_events.pins_as_of(events, follows, AS_OF).collect())
     assert got == [(1, 1, 1, 8, False), (1, 1, 2, 19, True), (1, 3, 5, 21, True), (2, 2, 3, 9, False), (3, 3, 4, 14, False), (3, 3, 5, 21, True)]
+
+
+def test_posts_of_a_much_followed_author_are_delivered_in_many_tasks(spark):
+    posts = spark.createDataFrame([(k, 1) for k in range(5)] + [(9, 2)], "event_id long, author_id long")
+    readers = spark.range(2000).selectExpr("id as user_id", "1L as author_id").union(spark.sql("select 7L, 2L"))
+    got = user_events.delivered(posts, readers).selectExpr("user_id", "event_id", "spark_partition_id() as task").collect()
+    assert sorted((r.user_id, r.event_id) for r in got) == sorted([(u, k) for u in range(2000) for k in range(5)] + [(7, 9)])
+    assert max(Counter(r.task for r in got).values()) < len(got) / 2
