@@ -1,7 +1,8 @@
 """Source and sink jobs over a data folder: window scans, dumps and exports.
 
 Jobs that write do so below ``out``, by default a folder in the shared
-checkpoint folder, and return what they wrote, read back.
+checkpoint folder, and return what they wrote, read back.  Listens are exported
+as gzip-compressed JSON lines.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def load_full_dump(spark: SparkSession, data_dir: str, out: str | None = None) -
 def export_listens_full(spark: SparkSession, data_dir: str, end: str = "2025-06-01 00:00:00", out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     dump = exports.full_listen_dump(t.listens, t.users, end)
-    return exports.publish_listen_dump(dump, out or f"{checkpoint_dir(spark)}/exports/full", f"..{end}")
+    return exports.publish_listen_dump(dump, out or f"{checkpoint_dir(spark)}/exports/full", f"..{end}", "gzip")
 
 
 def export_listens_incremental(
@@ -40,7 +41,7 @@ def export_listens_incremental(
 ) -> DataFrame:
     t = Tables(spark, data_dir)
     dump = exports.incremental_listen_dump(t.listens, t.users, start, end)
-    return exports.publish_listen_dump(dump, out or f"{checkpoint_dir(spark)}/exports/incremental", f"{start}..{end}")
+    return exports.publish_listen_dump(dump, out or f"{checkpoint_dir(spark)}/exports/incremental", f"{start}..{end}", "gzip")
 
 
 def export_user_listens(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -46,14 +46,14 @@ def _read_json(like: DataFrame, path: str) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).option("timestampFormat", JSON_TIME).json(path).select(*like.columns)
 
 
-def publish_listen_dump(dump: DataFrame, base: str, interval: str = "all") -> DataFrame:
+def publish_listen_dump(dump: DataFrame, base: str, interval: str = "all", compression: str = "none") -> DataFrame:
     """JSON lines in a folder for each year and month of event time, and a Parquet copy.
 
     The ledger row of the run names the ``interval`` that it covers.
     """
     run_id = sinks.new_run_id()
     rows = sinks.stored(dump, f"{base}/parquet", run_id)
-    sinks.write_run(_monthly(rows, "listened_at"), f"{base}/json", run_id, ["year", "month"], "json", timestampFormat=JSON_TIME)
+    sinks.write_run(_monthly(rows, "listened_at"), f"{base}/json", run_id, ["year", "month"], "json", timestampFormat=JSON_TIME, compression=compression)
     sinks.mark_complete(dump.sparkSession, base, run_id, [interval])
     return rows
 

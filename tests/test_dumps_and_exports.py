@@ -1,6 +1,7 @@
 """Dump loading and exports on a few listens made up for the test."""
 
 import glob
+import gzip
 import json
 from collections import Counter
 from datetime import datetime
@@ -67,6 +68,16 @@ def test_exports_write_what_they_return(spark, scratch_dir):
     assert sinks.latest_run(spark, f"{scratch_dir}/full", "..2025-06-02")
 
 
+def compressed_ids(pattern):
+    return [json.loads(x)["recording_msid"] for f in sorted(glob.glob(pattern)) for x in gzip.open(f, "rt")]
+
+
+def test_listen_dumps_can_be_compressed(spark, scratch_dir):
+    dump = exports.full_listen_dump(listens(spark, (1, 1, "a"), (2, 1, "b")), spark.createDataFrame([(1, "Ana")], "user_id long, user_name string"), "2025-06-02 00:00:00")
+    exports.publish_listen_dump(dump, scratch_dir, compression="gzip")
+    assert sorted(compressed_ids(f"{scratch_dir}/json/runs/*/year=2025/month=6/*.json.gz")) == ["a", "b"]
+
+
 def test_a_published_result_replaces_the_last(spark, scratch_dir):
     for value in ("old", "new"):
         kept = sinks.published(spark.createDataFrame([(1, value)], "n int, kind string"), scratch_dir, ["kind"])
