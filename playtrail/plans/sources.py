@@ -46,7 +46,7 @@ def export_listens_incremental(
 
 def export_user_listens(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return exports.publish_user_archives(exports.user_listen_archive(t.listens, t.users), out or f"{checkpoint_dir(spark)}/exports/users")
+    return exports.publish_user_archives(exports.user_listen_archive(t.listens, t.users), out or f"{checkpoint_dir(spark)}/exports/users", "gzip")
 
 
 def export_feedback_daily(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -8,11 +8,10 @@ Executors write their own part files in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.columns import ts_lit
-from playtrail.functions.ranking import group_row_number
 from playtrail.sources import sinks
 from playtrail.sources.tables import LISTEN_COLUMNS
 
@@ -70,30 +69,38 @@ ARCHIVE_TIE_BREAK = [
 ]
 
 
+# An account with more listens than this has them laid out in parts of about so many.
+ARCHIVE_PART = 250_000
+
+
 def user_listen_archive(listens: DataFrame, users: DataFrame) -> DataFrame:
     """Every user's own listens, numbered from 1 newest first.
 
-    Numbering uses range-partitioned per-user row numbers, so one very active
-    account is spread over many tasks.
+    Listens move once, to where their user's archive is written.  Very active
+    accounts are cut into parts of whole months, which lie apart; only those
+    accounts have rows in the table of parts, so it stays small.
     """
-    rows = _with_user_names(listens, users)
+    rows = _with_user_names(listens, users).withColumn("month", F.date_trunc("month", "listened_at"))
     order = [F.col("listened_at").desc(), F.col("recording_msid").asc(), F.col("created").asc()] + [
         F.col(c).asc_nulls_first() for c in ARCHIVE_TIE_BREAK
     ]
-    month = F.date_trunc("month", "listened_at")
-    return group_row_number(rows, ["user_id"], order, "pos", month, chunk_ascending=False).select(
-        *LISTEN_COLUMNS, "user_name", F.col("pos").cast("int").alias("pos")
-    )
+    account, part = Window.partitionBy("user_id"), Window.partitionBy("user_id", "part")
+    months = rows.groupBy("user_id", "month").agg(F.count(F.lit(1)).alias("n")).withColumn("total", F.sum("n").over(account)).where(F.col("total") > ARCHIVE_PART)
+    newer = F.sum("n").over(account.orderBy(F.desc("month"))) - F.col("n")
+    parts = months.withColumn("newer", newer).withColumn("part", F.floor(F.col("newer") / ARCHIVE_PART)).select("user_id", "month", "part", F.min("newer").over(part).alias("newer"))
+    laid = rows.join(F.broadcast(parts), ["user_id", "month"], "left").fillna(0, ["part", "newer"]).repartitionByRange("user_id", "part")
+    return laid.select(*LISTEN_COLUMNS, "user_name", (F.row_number().over(part.orderBy(*order)) + F.col("newer")).cast("int").alias("pos"))
 
 
-def publish_user_archives(archive: DataFrame, base: str) -> DataFrame:
+def publish_user_archives(archive: DataFrame, base: str, compression: str = "none") -> DataFrame:
     """One folder of JSON lines for each user, newest listen first.
 
-    An archive is one file, or several in order where a user has very many listens.
+    The rows are written from where ``user_listen_archive`` laid them: an
+    archive is one file, or several in order where a user has very many listens.
     """
     run_id = sinks.new_run_id()
-    ordered = archive.repartitionByRange("user_id", "pos").sortWithinPartitions("user_id", "pos")
-    path = sinks.write_run(ordered, base, run_id, ["user_id"], "json", timestampFormat=JSON_TIME)
+    ordered = archive.sortWithinPartitions("user_id", "pos")
+    path = sinks.write_run(ordered, base, run_id, ["user_id"], "json", timestampFormat=JSON_TIME, compression=compression)
     sinks.mark_complete(archive.sparkSession, base, run_id)
     return _read_json(archive, path)
 

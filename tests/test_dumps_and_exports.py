@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtrail.sources import dumps, exports, sinks
 from playtrail.sources.tables import LISTEN_COLUMNS, LISTEN_SCHEMA
@@ -78,6 +79,21 @@ def test_listen_dumps_can_be_compressed(spark, scratch_dir):
     assert sorted(compressed_ids(f"{scratch_dir}/json/runs/*/year=2025/month=6/*.json.gz")) == ["a", "b"]
 
 
+def test_archives_of_active_accounts_come_in_ordered_parts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(exports, "ARCHIVE_PART", 2)
+    played = [(month, user, f"{month}-{n}") for user in (1, 2) for month in range(1, 7) for n in range(3 if user == 1 else month == 6)]
+    rows = listens(spark, *[(1, user, msid) for _, user, msid in played]).withColumn("listened_at", F.expr("make_timestamp(2025, int(substring(recording_msid, 1, 1)), 1, 0, 0, 0)"))
+    archive = exports.user_listen_archive(rows, spark.createDataFrame([(1, "Ana"), (2, "Bo")], "user_id long, user_name string"))
+    back = exports.publish_user_archives(archive, scratch_dir, "gzip")
+    newest_first = [f"{month}-{n}" for month in range(6, 0, -1) for n in range(3)]
+    assert [r.recording_msid for r in back.where("user_id = 1").orderBy("pos").collect()] == newest_first
+    assert compressed_ids(f"{scratch_dir}/runs/*/user_id=1/*.json.gz") == newest_first
+    assert [(r.pos, r.recording_msid) for r in back.where("user_id = 2").collect()] == [(1, "6-0")]
+    # All listens move once, to the parts; what else moves are counts.
+    plan = archive._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1
+
+
 def test_a_published_result_replaces_the_last(spark, scratch_dir):
     for value in ("old", "new"):
         kept = sinks.published(spark.createDataFrame([(1, value)], "n int, kind string"), scratch_dir, ["kind"])
