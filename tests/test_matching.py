@@ -94,3 +94,8 @@ def test_typos_in_short_artist_and_title(spark):
     asked = [("Adale", "Helo"), ("Adle", "Hellio"), ("dAele", "Heklo"), ("Adxele", "hllo")]
     texts = spark.createDataFrame([(f"t{k}", r, a, None) for k, (a, r) in enumerate(asked)], "recording_msid string, recording string, artist_credit string, release string")
     assert {r.recording_msid for r in matching.match_fuzzy(texts, docs).collect()} == {"t0", "t1", "t2", "t3"}
+
+
+def test_few_names_are_spread_over_tasks(spark):
+    names = spark.range(200).selectExpr("string(id) as name")
+    assert matching.spread(names, "name").selectExpr("spark_partition_id() as task").distinct().count() > 4
